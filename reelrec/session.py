@@ -28,21 +28,23 @@ def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: s
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints, ``spark.checkpoint.dir``.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only when neither is set, as in a local test session, a fresh
-    private folder is created and registered as the checkpoint directory.
+    The configured folder itself is used (not the per-application subfolder
+    Spark creates inside it), so streaming checkpoints, stores and saved
+    models survive a restart of the application.  Only when nothing is
+    configured, as in a local test session, a fresh private folder is created
+    and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="reelrec-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelrec-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession) -> str:
