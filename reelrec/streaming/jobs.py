@@ -1,6 +1,7 @@
 """Streaming versions of the service's jobs; each runs to the end of its input and returns the final result.
 
-Inputs are the stored tables read as file streams.  Each job keeps its
+Inputs are the stored tables read as file streams; ``files_per_batch``
+caps how many new files one micro-batch takes (default: all available).  Each job keeps its
 checkpoint and outputs below the session's checkpoint folder, keyed by the
 input folder, so calling a job again resumes where the last run stopped.
 """
@@ -54,7 +55,7 @@ def _home(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
     return base, f"{base}/checkpoint"
 
 
-def stream_accumulate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accumulate_ratings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Land the ratings stream in a store, every row exactly once, all five columns."""
     base, checkpoint = _home(spark, "stream_accumulate_ratings", data_dir)
 
@@ -62,11 +63,11 @@ def stream_accumulate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         write_batch(batch, base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), checkpoint, handle)
     return read_batches(spark, base, RATINGS_COLS)
 
 
-def stream_quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quarantine_ratings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Route streamed ratings to a trainable table and a quarantine table with the reason."""
     base, checkpoint = _home(spark, "stream_quarantine_ratings", data_dir)
     good, bad = f"{base}/trainable", f"{base}/quarantine"
@@ -80,14 +81,14 @@ def stream_quarantine_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.unpersist()
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), checkpoint, handle)
     done = completed_batches(spark, base)
     return read_batch_ids(spark, good, QUARANTINE_COLS, done).unionByName(
         read_batch_ids(spark, bad, QUARANTINE_COLS, done)
     )
 
 
-def _stream_parse(spark, data_dir, job, table, parse, accepted_cols, rejected_cols):
+def _stream_parse(spark, data_dir, job, table, parse, accepted_cols, rejected_cols, files_per_batch=None):
     base, checkpoint = _home(spark, job, data_dir)
     good, bad = f"{base}/accepted", f"{base}/rejected"
     acc_names = [c.split()[0] for c in accepted_cols.split(", ")]
@@ -100,35 +101,35 @@ def _stream_parse(spark, data_dir, job, table, parse, accepted_cols, rejected_co
         parsed.unpersist()
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, table), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, table, files_per_batch), checkpoint, handle)
     return read_batch_ids(spark, good, accepted_cols, completed_batches(spark, base))
 
 
-def stream_parse_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_upload_files(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Parse uploaded files as they arrive; bad lines go to their own table."""
     return _stream_parse(
-        spark, data_dir, "stream_parse_upload_files", "rating_uploads", ingest.parse_upload_lines, UPLOAD_COLS, UPLOAD_REJECT_COLS
+        spark, data_dir, "stream_parse_upload_files", "rating_uploads", ingest.parse_upload_lines, UPLOAD_COLS, UPLOAD_REJECT_COLS, files_per_batch
     )
 
 
-def stream_parse_form_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_form_posts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Parse form posts as they arrive; bad triples go to their own table."""
     return _stream_parse(
-        spark, data_dir, "stream_parse_form_posts", "rating_forms", ingest.parse_form_triples, FORM_COLS, FORM_REJECT_COLS
+        spark, data_dir, "stream_parse_form_posts", "rating_forms", ingest.parse_form_triples, FORM_COLS, FORM_REJECT_COLS, files_per_batch
     )
 
 
-def stream_parse_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_parse_json_posts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Unpack JSON posts as they arrive; bad posts and pairs go to their own table."""
     return _stream_parse(
-        spark, data_dir, "stream_parse_json_posts", "rating_json_posts", ingest.parse_json_pairs, JSON_COLS, JSON_REJECT_COLS
+        spark, data_dir, "stream_parse_json_posts", "rating_json_posts", ingest.parse_json_pairs, JSON_COLS, JSON_REJECT_COLS, files_per_batch
     )
 
 
-def stream_max_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_max_user_id(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The highest issuable user id over all streamed ratings, kept as checkpointed aggregate state."""
     base, checkpoint = _home(spark, "stream_max_user_id", data_dir)
-    running = stream_table(spark, data_dir, "ratings").agg(
+    running = stream_table(spark, data_dir, "ratings", files_per_batch).agg(
         F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id"))).alias("m")
     )
 
@@ -141,11 +142,11 @@ def stream_max_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.agg(F.coalesce(F.max("max_user_id"), F.lit(0)).cast("bigint").alias("max_user_id"))
 
 
-def stream_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_most_rated_movies(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The 200 most-rated listed movies, from running per-movie counts kept in the state store."""
     base, checkpoint = _home(spark, "stream_most_rated_movies", data_dir)
     counts = (
-        stream_table(spark, data_dir, "ratings")
+        stream_table(spark, data_dir, "ratings", files_per_batch)
         .where(F.col("movie_id").isNotNull())
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("n_ratings"))
@@ -160,7 +161,7 @@ def stream_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_row(spark, base, POOL_COLS)
 
 
-def stream_assign_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_assign_user_ids(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Assign user ids to form posts batch by batch, continuing from the previous batch's highest id."""
     base, checkpoint = _home(spark, "stream_assign_user_ids", data_dir)
     highest = f"{base}/highest"
@@ -180,7 +181,7 @@ def stream_assign_user_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         assigned.unpersist()
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "rating_forms"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "rating_forms", files_per_batch), checkpoint, handle)
     return read_batch_ids(spark, f"{base}/assignments", ASSIGN_COLS, completed_batches(spark, base))
 
 
@@ -198,7 +199,7 @@ def _refit_state(session, base: str, batch_id: int, rows: DataFrame) -> None:
     write_batch(state, f"{base}/state", batch_id)
 
 
-def retrain_on_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_rating_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Store each arriving batch of ratings, then refit and re-evaluate on everything stored."""
     base, checkpoint = _home(spark, "retrain_on_rating_stream", data_dir)
     store = f"{base}/store"
@@ -213,11 +214,11 @@ def retrain_on_rating_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         _refit_state(session, base, batch_id, rows)
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), checkpoint, handle)
     return latest_row(spark, f"{base}/state", STATE_COLS, marker_root=base)
 
 
-def stream_uploads_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_uploads_retrain(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append each batch of uploaded files to the ratings, then refit and re-evaluate per batch."""
     base, checkpoint = _home(spark, "stream_uploads_retrain", data_dir)
     store = f"{base}/store"
@@ -242,7 +243,7 @@ def stream_uploads_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         _refit_state(session, base, batch_id, rows)
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "rating_uploads"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "rating_uploads", files_per_batch), checkpoint, handle)
     if completed_batches(spark, base):
         return latest_row(spark, f"{base}/state", STATE_COLS, marker_root=base)
     started = startup_train_and_evaluate(spark, data_dir).first()
@@ -250,7 +251,7 @@ def stream_uploads_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n, started["max_user_id"], started["rmse"])], STATE_COLS)
 
 
-def stream_serve_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_prediction_requests(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Answer predict requests as they arrive with the published model, loaded once."""
     base, checkpoint = _home(spark, "stream_serve_prediction_requests", data_dir)
     model = served_model(spark, data_dir)
@@ -260,11 +261,11 @@ def stream_serve_prediction_requests(spark: SparkSession, data_dir: str) -> Data
         write_batch(answer_predictions(model, valid), base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "api_requests"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), checkpoint, handle)
     return read_batches(spark, base, PREDICTION_COLS)
 
 
-def stream_serve_top_k_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_serve_top_k_requests(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Answer top-k requests as they arrive with the published model, loaded once."""
     base, checkpoint = _home(spark, "stream_serve_top_k_requests", data_dir)
     model = served_model(spark, data_dir)
@@ -275,5 +276,5 @@ def stream_serve_top_k_requests(spark: SparkSession, data_dir: str) -> DataFrame
         write_batch(answer_top_k(model, valid, movies), base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "api_requests"), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), checkpoint, handle)
     return read_batches(spark, base, TOP_K_COLS)
