@@ -130,3 +130,38 @@ def keyed_ratings(ratings: DataFrame) -> DataFrame:
         "rating",
         row_key_from_times(F.col("rated_at"), F.col("loaded_at")).alias("row_key"),
     )
+
+
+# Layouts of the catalogue and ratings exported as CSV with a header row.
+MOVIES_CSV_SCHEMA = "movieId INT, title STRING, genres STRING"
+RATINGS_CSV_SCHEMA = "userId INT, movieId INT, rating DOUBLE, timestamp BIGINT"
+
+
+def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV catalogue (header ``movieId,title,genres``) as ``movie_id INT, title, genres``.
+
+    Quotes inside titles are escaped by doubling them, as CSV writers do.
+    """
+    raw = spark.read.schema(MOVIES_CSV_SCHEMA).option("header", True).option("escape", '"').csv(path)
+    return raw.select(F.col("movieId").alias("movie_id"), "title", "genres")
+
+
+def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV ratings export (header ``userId,movieId,rating,timestamp``) as ``user_id, movie_id, rating``."""
+    raw = spark.read.schema(RATINGS_CSV_SCHEMA).option("header", True).csv(path)
+    return raw.select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "rating")
+
+
+def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Uploaded rating files as rows ``upload_id, user_id, file_name, body``, one per file.
+
+    Files sit in ``user_id=<id>`` folders below ``path``; each file is read
+    whole, and ``upload_id`` is a hash of its path.
+    """
+    files = spark.read.option("wholetext", True).text(path)
+    return files.select(
+        F.xxhash64(F.input_file_name()).alias("upload_id"),
+        F.col("user_id").cast("bigint").alias("user_id"),
+        F.input_file_name().alias("file_name"),
+        F.col("value").alias("body"),
+    )
