@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all are built-in Spark functions."""
 
-from reelrec.functions.hashing import row_key_from_times, seeded_hash, seeded_uniform
+from reelrec.functions.hashing import row_key_of_stored, seeded_hash, seeded_uniform
 from reelrec.functions.refs import (
     INT32_MAX,
     decimal_text_value,
@@ -17,7 +17,7 @@ __all__ = [
     "in_id_range",
     "is_blank",
     "quarantine_reason",
-    "row_key_from_times",
+    "row_key_of_stored",
     "seeded_hash",
     "seeded_uniform",
     "strip_blanks",

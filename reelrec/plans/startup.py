@@ -21,7 +21,7 @@ from reelrec.operators.quality import classify_ratings, trainable
 from reelrec.operators.recommend import top_k_all_users
 from reelrec.operators.split import SERVED_SPLIT_SEED, split_ratings
 from reelrec.plans.common import inputs_dir, materialize, one_row, stored_model
-from reelrec.sources.tables import keyed_ratings, read_table
+from reelrec.sources.tables import read_keyed_ratings, read_table
 
 TRAIN_SHARE = 0.8
 
@@ -36,7 +36,7 @@ def split_of(ratings: DataFrame, seed: int = SERVED_SPLIT_SEED, train_share: flo
 def served_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The served split, written once as two ``is_train`` partitions and read back."""
     path = inputs_dir(spark, "served_split", data_dir, ("ratings",), SERVED_SPLIT_SEED, TRAIN_SHARE)
-    ratings = keyed_ratings(read_table(spark, data_dir, "ratings"))
+    ratings = read_keyed_ratings(spark, data_dir)
     return materialize(spark, path, lambda: split_of(ratings), partition_by={"is_train": "boolean"})
 
 

@@ -26,7 +26,7 @@ from reelrec.operators.users import flag_known_users as flag_users
 from reelrec.plans.common import inputs_dir, materialize, one_row, stored_model
 from reelrec.plans.startup import evaluate_split, split_of
 from reelrec.sources import ingest
-from reelrec.sources.tables import keyed_ratings, read_table
+from reelrec.sources.tables import read_keyed_ratings, read_table
 
 STATUS = {"status": "string"}
 SOURCE_TABLES = {"upload": "rating_uploads", "form": "rating_forms", "json": "rating_json_posts"}
@@ -157,7 +157,7 @@ def appended_ratings(spark: SparkSession, data_dir: str, sources: tuple[str, ...
     """
     store = inputs_dir(spark, "ratings_store", data_dir, _source_tables(sources), sources)
     batch = materialize(spark, f"{store}/batch", lambda: submission_rows(spark, data_dir, sources))
-    base = keyed_ratings(read_table(spark, data_dir, "ratings")).withColumn("source", F.lit("ratings"))
+    base = read_keyed_ratings(spark, data_dir).withColumn("source", F.lit("ratings"))
     return base.unionByName(batch)
 
 

@@ -9,6 +9,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _PACKAGE_FOLDER = "reelrec"
+# Bumped whenever stored intermediate results are derived differently, so
+# outputs written by an earlier version of the library are never reused.
+LAYOUT_VERSION = 2
 
 
 def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "reelrec") -> SparkSession:
@@ -50,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession) -> str:
     """Folder under the checkpoint root where jobs keep stores, models and state."""
-    return f"{checkpoint_root(spark)}/{_PACKAGE_FOLDER}"
+    return f"{checkpoint_root(spark)}/{_PACKAGE_FOLDER}/v{LAYOUT_VERSION}"
 
 
 def input_key(data_dir: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrec.functions.hashing import row_key_from_times
+from reelrec.functions.hashing import row_key_of_stored
 
 # Stored layouts of the tables, as written by the service.
 MOVIES_SCHEMA = T.StructType(
@@ -122,16 +122,33 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def keyed_ratings(ratings: DataFrame) -> DataFrame:
-    """Stored ratings with the row key the split hashes: ``user_id, movie_id, rating, row_key``."""
-    return ratings.select(
-        "user_id",
-        "movie_id",
-        "rating",
-        row_key_from_times(F.col("rated_at"), F.col("loaded_at")).alias("row_key"),
+def with_row_origin(df: DataFrame) -> DataFrame:
+    """Add ``source_file`` and ``source_row``: each row's file name and index within that file.
+
+    Works on batch and streaming reads of Parquet files (Spark's hidden
+    ``_metadata`` column); apply it directly to the reader's DataFrame.
+    """
+    return df.select(
+        "*",
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.row_index").alias("source_row"),
     )
 
 
+def keyed_ratings(ratings: DataFrame) -> DataFrame:
+    """Stored ratings with the row key the split hashes: ``user_id, movie_id, rating, row_key``.
+
+    ``ratings`` must carry the columns of :func:`with_row_origin`.
+    """
+    key = row_key_of_stored(F.col("rated_at"), F.col("loaded_at"), F.col("source_file"), F.col("source_row"))
+    return ratings.select("user_id", "movie_id", "rating", key.alias("row_key"))
+
+
+def read_keyed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ratings with their row keys."""
+    return keyed_ratings(with_row_origin(read_table(spark, data_dir, "ratings")))
+
+
 # Layouts of the catalogue and ratings exported as CSV with a header row.
 MOVIES_CSV_SCHEMA = "movieId INT, title STRING, genres STRING"
 RATINGS_CSV_SCHEMA = "userId INT, movieId INT, rating DOUBLE, timestamp BIGINT"

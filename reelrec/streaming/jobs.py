@@ -22,7 +22,7 @@ from reelrec.plans.serving import answer_predictions, answer_top_k
 from reelrec.plans.startup import evaluate_split, served_model, split_of, startup_train_and_evaluate
 from reelrec.session import job_dir
 from reelrec.sources import ingest
-from reelrec.sources.tables import keyed_ratings, read_table
+from reelrec.sources.tables import keyed_ratings, read_keyed_ratings, read_table
 from reelrec.streaming.batches import (
     completed_batches,
     latest_row,
@@ -214,7 +214,7 @@ def retrain_on_rating_stream(spark: SparkSession, data_dir: str, files_per_batch
         _refit_state(session, base, batch_id, rows)
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch, with_origin=True), checkpoint, handle)
     return latest_row(spark, f"{base}/state", STATE_COLS, marker_root=base)
 
 
@@ -222,7 +222,7 @@ def stream_uploads_retrain(spark: SparkSession, data_dir: str, files_per_batch:
     """Append each batch of uploaded files to the ratings, then refit and re-evaluate per batch."""
     base, checkpoint = _home(spark, "stream_uploads_retrain", data_dir)
     store = f"{base}/store"
-    stored = keyed_ratings(read_table(spark, data_dir, "ratings"))
+    stored = read_keyed_ratings(spark, data_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
