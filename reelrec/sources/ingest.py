@@ -172,3 +172,9 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == REJECTED)
+
+
+def ratings_from_pairs(spark, user_id: int, pairs: list[tuple[int, float]]) -> DataFrame:
+    """Ratings of one user from ``(movie_id, rating)`` pairs given in code, typed like the parsers' output."""
+    rows = [(int(user_id), int(m), float(r)) for m, r in pairs]
+    return spark.createDataFrame(rows, "user_id bigint, movie_id int, rating double")

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelrec.sources import ingest
+from reelrec.sources.ingest import ratings_from_pairs
 from reelrec.sources.tables import read_movies_csv, read_ratings_csv, read_upload_folder
 from tests.conftest import data_dir
 
@@ -48,3 +49,8 @@ def test_upload_folder(spark, scratch):
     got = sorted((r.user_id, r.movie_id, r.rating) for r in ingest.accepted(parsed).collect())
     assert got == [(7, 10, 4.0), (7, 11, 3.5), (8, 12, 2.0)]
     assert ingest.rejected(parsed).count() == 1
+
+
+def test_ratings_from_pairs(spark):
+    rows = ratings_from_pairs(spark, 3, [(10, 4), (11, 2.5)]).collect()
+    assert [tuple(r) for r in rows] == [(3, 10, 4.0), (3, 11, 2.5)]
