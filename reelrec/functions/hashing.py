@@ -28,12 +28,12 @@ def seeded_uniform(seed: int, *cols: Column) -> Column:
     return (top53.cast("double") + F.lit(0.5)) / F.lit(_TWO_53)
 
 
-def row_key_of_stored(rated_at: Column, loaded_at: Column, source_file: Column, source_row: Column) -> Column:
-    """Identity of a stored rating beyond its values: its times and its place in the stored files.
+def row_key_of_stored(source_file: Column, source_row: Column) -> Column:
+    """Identity of a stored rating beyond its values: its place in the stored files.
 
     The file name and row index within the file do not depend on how Spark
     splits files into partitions, so the key is the same on any cluster, and
     exact copies of a row get different keys: a large group of copies is
     split like any other rows instead of landing on one side together.
     """
-    return F.xxhash64(rated_at, loaded_at, source_file, source_row)
+    return F.xxhash64(source_file, source_row)

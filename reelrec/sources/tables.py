@@ -140,13 +140,14 @@ def keyed_ratings(ratings: DataFrame) -> DataFrame:
 
     ``ratings`` must carry the columns of :func:`with_row_origin`.
     """
-    key = row_key_of_stored(F.col("rated_at"), F.col("loaded_at"), F.col("source_file"), F.col("source_row"))
+    key = row_key_of_stored(F.col("source_file"), F.col("source_row"))
     return ratings.select("user_id", "movie_id", "rating", key.alias("row_key"))
 
 
 def read_keyed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ratings with their row keys."""
-    return keyed_ratings(with_row_origin(read_table(spark, data_dir, "ratings")))
+    """The stored ratings as the recommender loads them (event and load times dropped), with their row keys."""
+    stored = with_row_origin(read_table(spark, data_dir, "ratings")).drop("rated_at", "loaded_at")
+    return keyed_ratings(stored)
 
 
 # Layouts of the catalogue and ratings exported as CSV with a header row.
