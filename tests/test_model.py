@@ -97,3 +97,15 @@ def test_prediction_answers_mark_unscorable(spark):
     bad = rows.where(~F.col("found"))
     assert bad.where(F.col("prediction") != -1.0).count() == 0
     assert rows.where(F.col("rounded") != F.round("prediction", 2)).count() == 0
+
+
+def test_refit_with_submissions_beats_mean(spark):
+    from reelrec.plans import submissions
+
+    d = data_dir("sf0.01")
+    model, summary = submissions.refit(spark, d, submissions.ALL_SOURCES)
+    assert summary["n_train"] + summary["n_test"] == summary["n_trainable"] <= summary["n_ratings"]
+    rows = submissions.appended_ratings(spark, d)
+    split = startup.split_of(rows)
+    metrics = startup.evaluate_split(model, split, summary["train_mean"]).first()
+    assert metrics.rmse < metrics.baseline_rmse
