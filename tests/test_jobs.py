@@ -84,3 +84,14 @@ def test_random_picks_come_from_their_pools(spark):
     uniform = serving.sample_catalogue_movie(spark, D).collect()
     n_random = spark.read.parquet(f"{D}/api_requests.parquet").where("kind = 'random_movie'").count()
     assert len(uniform) == n_random and all(r.movie_id in listed for r in uniform)
+
+
+def test_jobs_without_top_k_requests(spark, scratch):
+    src = data_dir("sf0.001")
+    for name in ("movies", "ratings", "rating_uploads", "rating_forms", "rating_json_posts"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    requests = spark.read.parquet(f"{src}/api_requests.parquet")
+    requests.where("kind <> 'top'").write.parquet(f"{scratch}/api_requests.parquet")
+    assert serving.serve_top_k_requests(spark, scratch).count() == 0
+    log = serving.answer_request_log(spark, scratch)
+    assert log.count() == requests.where("kind <> 'top'").count()
