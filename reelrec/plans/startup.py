@@ -111,8 +111,9 @@ def training_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     ratings = read_table(spark, data_dir, "ratings").select("user_id", "movie_id", "rating")
     out = inputs_dir(spark, "quarantine", data_dir, ("ratings",))
     classified = classify_ratings(ratings).select("user_id", "movie_id", "rating", "is_trainable", "reason")
-    stored = materialize(spark, out, lambda: classified, partition_by={"is_trainable": "boolean"})
-    return stored.select("user_id", "movie_id", "rating", "is_trainable", "reason")
+    good = materialize(spark, f"{out}/trainable", lambda: classified.where("is_trainable"))
+    bad = materialize(spark, f"{out}/quarantine", lambda: classified.where(~F.col("is_trainable")))
+    return good.unionByName(bad)
 
 
 def train_als_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
