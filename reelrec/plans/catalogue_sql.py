@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalogue jobs return.
+"""SQL (DuckDB dialect) stating exactly what the catalogue jobs return.
 
 Each constant runs over the stored tables registered as views under their
 names and is compared with the Spark job in the test suite.

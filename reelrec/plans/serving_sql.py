@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the serving jobs that do not depend on the model."""
+"""SQL (DuckDB dialect) stating exactly what the model-free serving jobs return."""
 
 from reelrec.plans.catalogue_sql import DISTINCT_CATALOGUE_CTE
 

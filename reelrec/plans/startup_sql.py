@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the start-up jobs that do not depend on the fit."""
+"""SQL (DuckDB dialect) stating exactly what the fit-free start-up jobs return."""
 
 # Every rating with the reason it cannot be trained on, if any.
 TRAINING_RATINGS_QUARANTINE_SQL = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for parsing submissions, assigning users and appending."""
+"""SQL (DuckDB dialect) stating exactly what parsing submissions, assigning users and appending return."""
 
 from reelrec.plans.catalogue_sql import DISTINCT_CATALOGUE_CTE
 
