@@ -191,12 +191,15 @@ def refit(
 ) -> tuple[ALSModel, dict]:
     """Split the appended ratings again, refit from scratch and (optionally) evaluate.
 
-    The split, model and metrics are written under one folder per inputs and
+    The split is a seeded hash of each row's values and key, so it is
+    computed on the fly over the stored files and the appended batch: a refit
+    writes only the new rows, never a second copy of the stored ratings.
+    The model and metrics are written under one folder per inputs and
     parameters; returns the model and a summary of the refit.
     """
     rows = appended_ratings(spark, data_dir, sources)
     path = inputs_dir(spark, "refit", data_dir, _source_tables(sources), sources, seed, params.key())
-    split = materialize(spark, f"{path}/split", lambda: split_of(rows, seed), {"is_train": "boolean"})
+    split = split_of(rows, seed)
     model = stored_model(spark, f"{path}/model", lambda: split.where(F.col("is_train")), params)
     totals = rows.agg(
         F.count(F.lit(1)).alias("n_ratings"),

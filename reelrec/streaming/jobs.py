@@ -17,7 +17,7 @@ from reelrec.operators.model import SERVED_PARAMS
 from reelrec.operators.quality import classify_ratings
 from reelrec.operators.requests import validate_requests
 from reelrec.operators.users import assign_user_ids, max_user_id_value
-from reelrec.plans.common import materialize, stored_model
+from reelrec.plans.common import stored_model
 from reelrec.plans.serving import answer_predictions, answer_top_k
 from reelrec.plans.startup import evaluate_split, served_model, split_of, startup_train_and_evaluate
 from reelrec.session import job_dir
@@ -186,8 +186,8 @@ def stream_assign_user_ids(spark: SparkSession, data_dir: str, files_per_batch:
 
 
 def _refit_state(session, base: str, batch_id: int, rows: DataFrame) -> None:
-    """Split all stored rows, refit, evaluate, and write the batch's model and state row."""
-    split = materialize(session, f"{base}/splits/batch_id={batch_id}", lambda: split_of(rows), {"is_train": "boolean"})
+    """Split all stored rows (a projection over the stored files), refit, evaluate, and write the batch's model and state row."""
+    split = split_of(rows)
     model = stored_model(session, f"{base}/models/batch_id={batch_id}", lambda: split.where("is_train"), SERVED_PARAMS)
     train_mean = split.where("is_train").agg(F.avg("rating")).first()[0]
     rmse = evaluate_split(model, split, train_mean).first()["rmse"]
