@@ -78,6 +78,17 @@ def evaluate_split(model: ALSModel, split: DataFrame, train_mean: float | None)
     return holdout_metrics(scored, train_mean)
 
 
+def startup_dir(spark: SparkSession, data_dir: str) -> str:
+    return inputs_dir(spark, "startup", data_dir, ("ratings", "movies"), SERVED_SPLIT_SEED, SERVED_PARAMS.key())
+
+
+def popular_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The popular pool kept at start-up: ``rank, movie_id, title, n_ratings`` of the 200 most-rated movies."""
+    ratings = read_table(spark, data_dir, "ratings")
+    movies = read_table(spark, data_dir, "movies")
+    return materialize(spark, f"{startup_dir(spark, data_dir)}/popular_pool", lambda: most_rated_movies(ratings, movies))
+
+
 def startup_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-up job: load, find the highest id and popular pool, split, fit, evaluate.
 
@@ -86,8 +97,8 @@ def startup_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     movies = read_table(spark, data_dir, "movies")
     ratings = read_table(spark, data_dir, "ratings")
-    out = inputs_dir(spark, "startup", data_dir, ("ratings", "movies"), SERVED_SPLIT_SEED, SERVED_PARAMS.key())
-    materialize(spark, f"{out}/popular_pool", lambda: most_rated_movies(ratings, movies))
+    out = startup_dir(spark, data_dir)
+    popular_pool(spark, data_dir)
     n_movie_rows = movies.count()
     split = served_split(spark, data_dir)
     summary = split_summary(ratings, split)
