@@ -296,3 +296,19 @@ def new_user_first_recommendations(spark: SparkSession, data_dir: str) -> DataFr
     recs = top_k_for_users(model, new_users, read_table(spark, data_dir, "movies"), 10)
     out = recs.withColumn("n_new_users", F.lit(n_new).cast("bigint"))
     return out.select("user_id", "rank", "movie_id", "title", "score", "n_new_users")
+
+
+def rejected_submissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected upload lines, form triples and JSON posts or pairs, counted per source and reason.
+
+    Returns ``source, reason, n_rejected``; a data-quality view over the
+    reject tables the parse jobs write.
+    """
+    parts = [
+        ingest.rejected(parsed_uploads(spark, data_dir)).select(F.lit("upload").alias("source"), "reason"),
+        ingest.rejected(parsed_forms(spark, data_dir)).select(F.lit("form").alias("source"), "reason"),
+        ingest.rejected(parsed_json(spark, data_dir)).select(F.lit("json").alias("source"), "reason"),
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("source", "reason").agg(
+        F.count(F.lit(1)).alias("n_rejected")
+    )

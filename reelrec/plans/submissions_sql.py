@@ -36,7 +36,7 @@ upload_bodies AS (
 ), upload_fields AS (
   SELECT *, string_split(raw, ',') AS f FROM upload_text WHERE NOT regexp_full_match(raw, '[ \t]*')
 ), upload_lines AS (
-  SELECT upload_id, user_id, line_no, raw,
+  SELECT upload_id, user_id, line_no, raw, len(f) AS n_fields,
          CASE WHEN len(f) = 2 THEN {_digits_id(f"trim(f[1], {_BLANKS})")} END AS movie_id,
          CASE WHEN len(f) = 2 THEN {_decimal(f"trim(f[2], {_BLANKS})")} END AS rating
   FROM upload_fields
@@ -106,7 +106,7 @@ json_checked AS (
   SELECT post_id, user_id, unnest(generate_series(0, len(elems) - 1)) AS pair_no, unnest(elems) AS elem
   FROM json_elems WHERE len(elems) > 0
 ), json_pairs AS (
-  SELECT post_id, CAST(pair_no AS INTEGER) AS pair_no, user_id,
+  SELECT post_id, CAST(pair_no AS INTEGER) AS pair_no, user_id, json_array_length(elem) AS n_values,
     CASE WHEN json_array_length(elem) = 2 THEN {_json_id("json_extract(elem, '$[0]')")} END AS movie_id,
     CASE WHEN json_array_length(elem) = 2 THEN {_json_rating("json_extract(elem, '$[1]')")} END AS rating
   FROM json_raw
@@ -230,3 +230,21 @@ SELECT f.post_id, f.user_id,
        CAST(coalesce(c.n_added, 0) AS INTEGER) AS n_added, CAST(coalesce(c.n_rejected, 0) AS INTEGER) AS n_rejected
 FROM flagged f JOIN json_checked j ON f.post_id = j.post_id LEFT JOIN counts c ON f.post_id = c.post_id
 """
+
+# Rejected submissions per source and reason; the first failing check names the reason.
+REJECTED_SUBMISSIONS_REPORT_SQL = f"""
+WITH {UPLOAD_LINES_CTE}, {FORM_TRIPLES_CTE}, {JSON_PAIRS_CTE}, rejects AS (
+  SELECT 'upload' AS source,
+         CASE WHEN n_fields <> 2 THEN 'field_count' WHEN movie_id IS NULL THEN 'movie_id' ELSE 'rating' END AS reason
+  FROM upload_lines WHERE movie_id IS NULL OR rating IS NULL
+  UNION ALL
+  SELECT 'form', CASE WHEN movie_id IS NULL THEN 'movie_id' ELSE 'rating' END
+  FROM form_triples WHERE movie_id IS NULL OR rating IS NULL
+  UNION ALL
+  SELECT 'json', 'payload' FROM json_checked WHERE NOT coalesce(post_ok, true)
+  UNION ALL
+  SELECT 'json', CASE WHEN n_values <> 2 THEN 'pair_shape' WHEN movie_id IS NULL THEN 'movie_id' ELSE 'rating' END
+  FROM json_pairs WHERE movie_id IS NULL OR rating IS NULL
+)
+SELECT source, reason, count(*) AS n_rejected FROM rejects GROUP BY source, reason
+"""

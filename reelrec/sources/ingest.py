@@ -33,7 +33,8 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     fields: ASCII digits up to 2^31-1, and a finite decimal number, each
     possibly surrounded by blanks.  Ratings are kept as written.
 
-    Returns ``upload_id, user_id, line_no, raw, status, movie_id, rating``.
+    Returns ``upload_id, user_id, line_no, raw, status, reason, movie_id, rating``;
+    ``reason`` ('field_count', 'movie_id' or 'rating') says why a line was rejected.
     """
     body = F.regexp_replace(F.col("body"), "^﻿", "")
     lines = uploads.select(
@@ -44,6 +45,11 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     movie = digits_id_value(strip_blanks(F.get(fields, 0)))
     rating = decimal_text_value(strip_blanks(F.get(fields, 1)))
     ok = (F.size(fields) == 2) & movie.isNotNull() & rating.isNotNull()
+    reason = (
+        F.when(F.size(fields) != 2, F.lit("field_count"))
+        .when(movie.isNull(), F.lit("movie_id"))
+        .when(rating.isNull(), F.lit("rating"))
+    )
     return (
         lines.where(~is_blank(text))
         .select(
@@ -52,6 +58,7 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
             (F.col("pos") + 1).cast("int").alias("line_no"),
             text.alias("raw"),
             _status(ok).alias("status"),
+            reason.alias("reason"),
             F.when(ok, movie).cast("int").alias("movie_id"),
             F.when(ok, rating).alias("rating"),
         )
@@ -66,7 +73,8 @@ def parse_form_triples(forms: DataFrame) -> DataFrame:
     triple is accepted when, after trimming blanks, the movie is ASCII digits
     up to 2^31-1 and the rating a finite decimal number.
 
-    Returns ``post_id, triple_no, user_id, title, movie_raw, rating_raw, status, movie_id, rating``.
+    Returns ``post_id, triple_no, user_id, title, movie_raw, rating_raw, status, reason,
+    movie_id, rating``; ``reason`` ('movie_id' or 'rating') says why a triple was rejected.
     """
     n = F.size("fields")
     triples = forms.select(
@@ -77,6 +85,7 @@ def parse_form_triples(forms: DataFrame) -> DataFrame:
     movie = digits_id_value(strip_blanks(F.col("movie_raw")))
     rating = decimal_text_value(strip_blanks(F.col("rating_raw")))
     ok = movie.isNotNull() & rating.isNotNull()
+    reason = F.when(movie.isNull(), F.lit("movie_id")).when(rating.isNull(), F.lit("rating"))
     return (
         triples.where(~is_blank(F.col("title")))
         .select(
@@ -90,6 +99,7 @@ def parse_form_triples(forms: DataFrame) -> DataFrame:
         .select(
             "*",
             _status(ok).alias("status"),
+            reason.alias("reason"),
             F.when(ok, movie).cast("int").alias("movie_id"),
             F.when(ok, rating).alias("rating"),
         )
@@ -130,7 +140,8 @@ def parse_json_pairs(posts: DataFrame) -> DataFrame:
     number or ASCII-digit string id in the 32-bit range and a finite JSON
     number or decimal string rating.
 
-    Returns ``post_id, pair_no, user_id, raw, status, movie_id, rating``.
+    Returns ``post_id, pair_no, user_id, raw, status, reason, movie_id, rating``;
+    ``reason`` ('payload', 'pair_shape', 'movie_id' or 'rating') says why.
     """
     v = F.try_parse_json(F.col("payload"))
     elems = F.try_variant_get(v, "$", "array<variant>")
@@ -144,6 +155,7 @@ def parse_json_pairs(posts: DataFrame) -> DataFrame:
         "user_id",
         F.col("payload").alias("raw"),
         F.lit(REJECTED).alias("status"),
+        F.lit("payload").alias("reason"),
         F.lit(None).cast("int").alias("movie_id"),
         F.lit(None).cast("double").alias("rating"),
     )
@@ -153,13 +165,20 @@ def parse_json_pairs(posts: DataFrame) -> DataFrame:
     values = F.try_variant_get(F.col("elem"), "$", "array<variant>")
     movie = _json_id(F.get(values, 0))
     rating = _json_rating(F.get(values, 1))
-    ok = F.coalesce((F.size(values) == 2) & movie.isNotNull() & rating.isNotNull(), F.lit(False))
+    two = F.coalesce(F.size(values) == 2, F.lit(False))
+    ok = two & movie.isNotNull() & rating.isNotNull()
+    reason = (
+        F.when(~two, F.lit("pair_shape"))
+        .when(movie.isNull(), F.lit("movie_id"))
+        .when(rating.isNull(), F.lit("rating"))
+    )
     good = pairs.select(
         "post_id",
         F.col("pair_no").cast("int"),
         "user_id",
         F.to_json(F.col("elem")).alias("raw"),
         _status(ok).alias("status"),
+        reason.alias("reason"),
         F.when(ok, movie).cast("int").alias("movie_id"),
         F.when(ok, rating).alias("rating"),
     )

@@ -37,11 +37,11 @@ from reelrec.streaming.batches import (
 RATINGS_COLS = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_at timestamp"
 QUARANTINE_COLS = "user_id bigint, movie_id bigint, rating double, is_trainable boolean, reason string"
 UPLOAD_COLS = "upload_id bigint, line_no int, user_id bigint, movie_id int, rating double"
-UPLOAD_REJECT_COLS = "upload_id bigint, line_no int, user_id bigint, raw string"
+UPLOAD_REJECT_COLS = "upload_id bigint, line_no int, user_id bigint, raw string, reason string"
 FORM_COLS = "post_id bigint, triple_no int, user_id bigint, movie_id int, rating double"
-FORM_REJECT_COLS = "post_id bigint, triple_no int, user_id bigint, title string, movie_raw string, rating_raw string"
+FORM_REJECT_COLS = "post_id bigint, triple_no int, user_id bigint, title string, movie_raw string, rating_raw string, reason string"
 JSON_COLS = "post_id bigint, pair_no int, user_id bigint, movie_id int, rating double"
-JSON_REJECT_COLS = "post_id bigint, pair_no int, user_id bigint, raw string"
+JSON_REJECT_COLS = "post_id bigint, pair_no int, user_id bigint, raw string, reason string"
 ASSIGN_COLS = "post_id bigint, requested_id bigint, user_id bigint, is_new boolean"
 STORED_COLS = "user_id bigint, movie_id bigint, rating double, row_key bigint"
 STATE_COLS = "n_stored bigint, max_user_id bigint, rmse double"
@@ -229,7 +229,7 @@ def stream_uploads_retrain(spark: SparkSession, data_dir: str, files_per_batch:
             return
         session = batch.sparkSession
         parsed = ingest.parse_upload_lines(batch).persist()
-        write_batch(ingest.rejected(parsed).select("upload_id", "line_no", "user_id", "raw"), f"{base}/rejected", batch_id)
+        write_batch(ingest.rejected(parsed).select("upload_id", "line_no", "user_id", "raw", "reason"), f"{base}/rejected", batch_id)
         added = ingest.accepted(parsed).select(
             "user_id",
             F.col("movie_id").cast("bigint").alias("movie_id"),

@@ -54,3 +54,14 @@ def test_json_pairs(spark):
     ]
     rejected = _rows(ingest.rejected(parsed).fillna(-1, ["pair_no"]), "post_id", "pair_no")
     assert rejected == [(3, 0), (4, 0), (5, -1), (6, -1), (7, 1), (7, 2), (7, 3), (8, -1), (9, 0)]
+
+
+def test_reject_reasons(spark):
+    up = spark.createDataFrame([(1, 5, "x,4\n10\n12,abc\n13,2")], "upload_id bigint, user_id bigint, body string")
+    got = sorted((r.line_no, r.reason) for r in ingest.parse_upload_lines(up).collect())
+    assert got == [(1, "movie_id"), (2, "field_count"), (3, "rating"), (4, None)]
+    posts = spark.createDataFrame(
+        [(1, 5, "oops"), (2, 5, '[[7], ["x", 1], [8, "y"], [9, 1]]')], "post_id bigint, user_id bigint, payload string"
+    )
+    got = sorted((r.post_id, r.pair_no if r.pair_no is not None else -1, r.reason) for r in ingest.parse_json_pairs(posts).collect())
+    assert got == [(1, -1, "payload"), (2, 0, "pair_shape"), (2, 1, "movie_id"), (2, 2, "rating"), (2, 3, None)]
