@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrec.functions.trainable import in_id_range
+from reelrec.functions.trainable import in_id_range, quarantine_reason
 
 
 def max_user_id(ratings: DataFrame) -> DataFrame:
@@ -27,6 +27,20 @@ def distinct_raters(ratings: DataFrame) -> DataFrame:
     return ratings.where(F.col("user_id").isNotNull()).select("user_id").distinct()
 
 
+def user_rating_counts(ratings: DataFrame) -> DataFrame:
+    """``user_id, n_ratings, n_trainable``: rating rows per user, and how many of them can be trained on.
+
+    One partial-then-final aggregation; a user holding a large share of all
+    rows costs one partial row per task.
+    """
+    trainable = quarantine_reason(F.col("user_id"), F.col("movie_id"), F.col("rating")).isNull()
+    return (
+        ratings.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.count(F.when(trainable, 1)).alias("n_trainable"))
+    )
+
+
 def flag_known_users(users: DataFrame, ratings: DataFrame, max_id: int) -> DataFrame:
     """``user_id, is_known, has_ratings`` for the distinct ids in ``users``.
 

@@ -36,6 +36,11 @@ def max_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.max_user_id(read_table(spark, data_dir, "ratings"))
 
 
+def user_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per user and how many are trainable; shows the heavy accounts that dominate a fit."""
+    return users.user_rating_counts(read_table(spark, data_dir, "ratings"))
+
+
 def movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows per listed movie: ``movie_id, title, n_ratings``."""
     return catalog.movie_rating_counts(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))

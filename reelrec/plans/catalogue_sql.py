@@ -60,3 +60,11 @@ WITH {DISTINCT_CATALOGUE_CTE}
 SELECT r.user_id, r.movie_id, r.rating, c.title, c.genres
 FROM ratings r JOIN catalogue c ON r.movie_id = c.movie_id
 """
+
+# Rating rows per user, and how many of them can be trained on.
+USER_RATING_COUNTS_SQL = """
+SELECT user_id, count(*) AS n_ratings,
+       count(*) FILTER (WHERE user_id BETWEEN 0 AND 2147483647 AND movie_id BETWEEN 0 AND 2147483647
+                          AND rating IS NOT NULL AND NOT isnan(rating) AND NOT isinf(rating)) AS n_trainable
+FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
+"""
