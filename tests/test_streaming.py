@@ -76,3 +76,16 @@ def test_retrain_stream_survives_replay(spark, split_dir):
     _drop_last_commit(spark, "retrain_on_rating_stream", split_dir)
     again = jobs.retrain_on_rating_stream(spark, split_dir, files_per_batch=1).first()
     assert again.n_stored == n and abs(again.rmse - state.rmse) < 1e-9
+
+
+def test_uploads_retrain_stream_survives_replay(spark, split_dir):
+    from reelrec.plans import submissions
+
+    state = jobs.stream_uploads_retrain(spark, split_dir, files_per_batch=1).first()
+    n_ratings = spark.read.parquet(f"{split_dir}/ratings.parquet").count()
+    n_accepted = submissions.parse_upload_files(spark, split_dir).count()
+    assert state.n_stored == n_ratings + n_accepted
+    _drop_last_commit(spark, "stream_uploads_retrain", split_dir)
+    again = jobs.stream_uploads_retrain(spark, split_dir, files_per_batch=1).first()
+    assert again.n_stored == state.n_stored and abs(again.rmse - state.rmse) < 1e-9
+    assert again.max_user_id == state.max_user_id
