@@ -109,3 +109,11 @@ def test_refit_with_submissions_beats_mean(spark):
     split = startup.split_of(rows)
     metrics = startup.evaluate_split(model, split, summary["train_mean"]).first()
     assert metrics.rmse < metrics.baseline_rmse
+
+
+def test_merge_buckets():
+    from reelrec.operators.recommend import merge_buckets
+
+    assert merge_buckets([(8, 10), (16, 10), (1024, 5)], budget=1000) == {8: 16, 16: 16, 1024: 1024}
+    assert merge_buckets([(8, 1000), (16, 10)], budget=1000) == {8: 8, 16: 16}
+    assert merge_buckets([], budget=10) == {}
