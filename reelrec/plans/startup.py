@@ -97,19 +97,21 @@ def startup_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     movies = read_table(spark, data_dir, "movies")
     ratings = read_table(spark, data_dir, "ratings")
-    out = startup_dir(spark, data_dir)
     popular_pool(spark, data_dir)
-    n_movie_rows = movies.count()
-    split = served_split(spark, data_dir)
-    summary = split_summary(ratings, split)
-    model = served_model(spark, data_dir)
-    metrics = evaluate_split(model, split, summary["train_mean"]).first()
-    result = one_row(
-        spark,
-        "n_movie_rows bigint, max_user_id bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double",
-        (n_movie_rows, summary["max_user_id"], summary["n_train"], summary["n_test"], metrics["n_scored"], metrics["rmse"]),
-    )
-    return materialize(spark, f"{out}/metrics", lambda: result)
+
+    def measure() -> DataFrame:
+        n_movie_rows = movies.count()
+        split = served_split(spark, data_dir)
+        summary = split_summary(ratings, split)
+        model = served_model(spark, data_dir)
+        metrics = evaluate_split(model, split, summary["train_mean"]).first()
+        return one_row(
+            spark,
+            "n_movie_rows bigint, max_user_id bigint, n_train bigint, n_test bigint, n_scored bigint, rmse double",
+            (n_movie_rows, summary["max_user_id"], summary["n_train"], summary["n_test"], metrics["n_scored"], metrics["rmse"]),
+        )
+
+    return materialize(spark, f"{startup_dir(spark, data_dir)}/metrics", measure)
 
 
 def split_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:

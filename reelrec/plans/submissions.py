@@ -188,46 +188,44 @@ def refit(
     params: AlsParams = SERVED_PARAMS,
     seed: int = SERVED_SPLIT_SEED,
     evaluate: bool = True,
-) -> tuple[ALSModel, dict]:
+) -> tuple[ALSModel, DataFrame]:
     """Split the appended ratings again, refit from scratch and (optionally) evaluate.
 
     The split is a seeded hash of each row's values and key, so it is
     computed on the fly over the stored files and the appended batch: a refit
     writes only the new rows, never a second copy of the stored ratings.
     The model and metrics are written under one folder per inputs and
-    parameters; returns the model and a summary of the refit.
+    parameters; returns the model and the stored one-row summary
+    ``n_ratings, n_trainable, max_user_id, n_train, n_test, rmse``.
     """
     rows = appended_ratings(spark, data_dir, sources)
     path = inputs_dir(spark, "refit", data_dir, _source_tables(sources), sources, seed, params.key())
     split = split_of(rows, seed)
     model = stored_model(spark, f"{path}/model", lambda: split.where(F.col("is_train")), params)
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.coalesce(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id"))), F.lit(0)).alias("max_user_id"),
-    ).first()
-    sides = split.agg(
-        F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
-        F.count(F.when(~F.col("is_train"), 1)).alias("n_test"),
-        F.avg(F.when(F.col("is_train"), F.col("rating"))).alias("train_mean"),
-    ).first()
-    summary = {**totals.asDict(), **sides.asDict()}
-    summary["n_trainable"] = summary["n_train"] + summary["n_test"]
-    summary["rmse"] = None
-    if evaluate:
-        summary["rmse"] = evaluate_split(model, split, summary["train_mean"]).first()["rmse"]
-    record = one_row(
-        spark,
-        "n_ratings bigint, n_trainable bigint, max_user_id bigint, n_train bigint, n_test bigint, rmse double",
-        tuple(summary[c] for c in ("n_ratings", "n_trainable", "max_user_id", "n_train", "n_test", "rmse")),
-    )
-    summary["record"] = materialize(spark, f"{path}/metrics", lambda: record)
-    return model, summary
+
+    def measure() -> DataFrame:
+        totals = rows.agg(
+            F.count(F.lit(1)).alias("n_ratings"),
+            F.coalesce(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id"))), F.lit(0)).alias("max_user_id"),
+        ).first()
+        sides = split.agg(
+            F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
+            F.count(F.when(~F.col("is_train"), 1)).alias("n_test"),
+            F.avg(F.when(F.col("is_train"), F.col("rating"))).alias("train_mean"),
+        ).first()
+        rmse = evaluate_split(model, split, sides["train_mean"]).first()["rmse"] if evaluate else None
+        return one_row(
+            spark,
+            "n_ratings bigint, n_trainable bigint, max_user_id bigint, n_train bigint, n_test bigint, rmse double",
+            (totals["n_ratings"], sides["n_train"] + sides["n_test"], totals["max_user_id"], sides["n_train"], sides["n_test"], rmse),
+        )
+
+    return model, materialize(spark, f"{path}/metrics", measure)
 
 
 def retrain_with_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on the stored ratings plus every accepted submission; one summary row."""
-    _, summary = refit(spark, data_dir, ALL_SOURCES)
-    return summary["record"]
+    return refit(spark, data_dir, ALL_SOURCES)[1]
 
 
 def _per_source_counts(parsed: DataFrame, key: str, counted: str | None = None) -> DataFrame:

@@ -103,12 +103,14 @@ def test_refit_with_submissions_beats_mean(spark):
     from reelrec.plans import submissions
 
     d = data_dir("sf0.01")
-    model, summary = submissions.refit(spark, d, submissions.ALL_SOURCES)
-    assert summary["n_train"] + summary["n_test"] == summary["n_trainable"] <= summary["n_ratings"]
-    rows = submissions.appended_ratings(spark, d)
-    split = startup.split_of(rows)
-    metrics = startup.evaluate_split(model, split, summary["train_mean"]).first()
+    model, record = submissions.refit(spark, d, submissions.ALL_SOURCES)
+    summary = record.first()
+    assert summary.n_train + summary.n_test == summary.n_trainable <= summary.n_ratings
+    split = startup.split_of(submissions.appended_ratings(spark, d))
+    train_mean = split.where("is_train").agg(F.avg("rating")).first()[0]
+    metrics = startup.evaluate_split(model, split, train_mean).first()
     assert metrics.rmse < metrics.baseline_rmse
+    assert abs(metrics.rmse - summary.rmse) < 1e-9
 
 
 def test_merge_buckets():
