@@ -55,3 +55,17 @@ def test_request_log_answers_every_request(spark):
         if r.response is not None:
             ranks = [o["rank"] for o in json.loads(r.response)]
             assert ranks == list(range(1, len(ranks) + 1))
+
+
+def test_chunked_rendering_equals_single_group(spark):
+    from reelrec.sources.render import chunked_json_array, json_array_of_records
+
+    # Made-up rows: one heavy key spread over many chunks, one light key, and a null sort value.
+    rows = [(1, i, float(i % 7)) for i in range(5000)] + [(2, 3, 1.0), (2, None, 2.0)]
+    df = spark.createDataFrame(rows, "g bigint, m bigint, v double")
+    key = [F.col("m"), F.col("v")]
+    fields = [F.col("m"), F.col("v")]
+    chunk = F.when(F.col("m").isNull(), F.lit(-1)).otherwise(F.floor(F.col("m") / 100)).cast("bigint")
+    a = {r.g: json.loads(r.json) for r in chunked_json_array(df, "g", chunk, key, fields).collect()}
+    b = {r.g: json.loads(r.json) for r in json_array_of_records(df, "g", key, fields).collect()}
+    assert a == b and len(a[1]) == 5000
