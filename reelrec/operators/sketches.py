@@ -65,14 +65,13 @@ def estimate_counts(sketch: DataFrame, keys: DataFrame, depth: int = CMS_DEPTH,
     )
 
 
-def approx_movie_counts(ratings: DataFrame, movies: DataFrame, min_share: float = 0.001) -> DataFrame:
+def approx_movie_counts(sketch: DataFrame, n_total: int, movies: DataFrame, min_share: float = 0.001) -> DataFrame:
     """``movie_id, title, n_est`` for listed movies whose estimate reaches ``min_share`` of all rows.
 
+    ``sketch`` is a :func:`count_min_sketch` and ``n_total`` the rows it saw.
     Estimates never fall below the true count, so every movie whose true
     count reaches the share is kept.
     """
-    sketch = count_min_sketch(ratings).persist()
-    n_total = int(sketch_total(sketch).first()[0] or 0)
     cat = distinct_catalogue(movies).select("movie_id", "title")
     est = estimate_counts(sketch, cat.select("movie_id"))
     return (

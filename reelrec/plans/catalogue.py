@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.operators import catalog, sketches, users
+from reelrec.plans.common import inputs_dir, materialize
 from reelrec.sources.tables import load_movies as _load_movies
 from reelrec.sources.tables import load_ratings as _load_ratings
 from reelrec.sources.tables import read_table
@@ -63,16 +64,24 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rating_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count-min sketch of the ratings' movie ids, built in one pass and stored once per input."""
+    ratings = read_table(spark, data_dir, "ratings")
+    path = inputs_dir(spark, "rating_sketch", data_dir, ("ratings",), sketches.CMS_DEPTH, sketches.CMS_WIDTH, sketches.CMS_SEED)
+    return materialize(spark, path, lambda: sketches.count_min_sketch(ratings))
+
+
 def approx_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count-min estimates for the heavily rated listed movies (at least 0.1% of all rows)."""
-    return sketches.approx_movie_counts(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+    sketch = rating_sketch(spark, data_dir)
+    n_total = int(sketches.sketch_total(sketch).first()[0] or 0)
+    return sketches.approx_movie_counts(sketch, n_total, read_table(spark, data_dir, "movies"))
 
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most-rated listed movies by count-min estimate: ``rank, movie_id, title, n_est``."""
-    ratings = read_table(spark, data_dir, "ratings")
     movies = read_table(spark, data_dir, "movies")
-    sketch = sketches.count_min_sketch(ratings).persist()
+    sketch = rating_sketch(spark, data_dir)
     cat = catalog.distinct_catalogue(movies).select("movie_id", "title")
     est = sketches.estimate_counts(sketch, cat.select("movie_id")).where(F.col("n_est") > 0).join(cat, "movie_id")
     ranked = catalog.top_ranked(est, "n_est")
