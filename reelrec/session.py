@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 _PACKAGE_FOLDER = "reelrec"
 # Bumped whenever stored intermediate results are derived differently, so
 # outputs written by an earlier version of the library are never reused.
-LAYOUT_VERSION = 5
+LAYOUT_VERSION = 6
 
 
 def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "reelrec") -> SparkSession:
