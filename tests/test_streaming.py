@@ -89,3 +89,16 @@ def test_uploads_retrain_stream_survives_replay(spark, split_dir):
     again = jobs.stream_uploads_retrain(spark, split_dir, files_per_batch=1).first()
     assert again.n_stored == state.n_stored and abs(again.rmse - state.rmse) < 1e-9
     assert again.max_user_id == state.max_user_id
+
+
+def test_streamed_answers_equal_batch_answers(spark, split_dir):
+    from reelrec.plans import serving
+
+    def scores(df):
+        return sorted((r.request_id, r.rank, round(r.score, 4)) for r in df.collect())
+
+    streamed = jobs.stream_serve_top_k_requests(spark, split_dir, files_per_batch=1)
+    assert scores(streamed) == scores(serving.serve_top_k_requests(spark, split_dir))
+    predicted = jobs.stream_serve_prediction_requests(spark, split_dir, files_per_batch=1)
+    batch = serving.serve_prediction_requests(spark, split_dir)
+    assert sorted(map(tuple, predicted.collect())) == sorted(map(tuple, batch.collect()))
