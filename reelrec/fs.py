@@ -55,17 +55,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Sizes and modification times of the files below ``path``, as one string.
+    """Total size, file and folder counts and modification time of ``path``, as one string.
 
-    Used to decide whether a model fitted earlier over the same folder may be
-    reused; any change to the input files changes the fingerprint.
+    Used to decide whether outputs derived earlier from the same folder may be
+    reused: adding, removing or resizing input files changes it.  It costs
+    one content-summary call instead of a listing walked file by file, so a
+    table of many thousands of files is fingerprinted as cheaply as one.
     """
     p, fs = _path(spark, path)
     if not fs.exists(p):
         return "missing"
-    it = fs.listFiles(p, True)
-    parts = []
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+    summary = fs.getContentSummary(p)
+    modified = fs.getFileStatus(p).getModificationTime()
+    return f"{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:{modified}"
