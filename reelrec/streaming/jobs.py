@@ -165,15 +165,16 @@ def stream_assign_user_ids(spark: SparkSession, data_dir: str, files_per_batch:
     """Assign user ids to form posts batch by batch, continuing from the previous batch's highest id."""
     base, checkpoint = _home(spark, "stream_assign_user_ids", data_dir)
     highest = f"{base}/highest"
-    start = max_user_id_value(read_table(spark, data_dir, "ratings"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         earlier = [b for b in completed_batches(session, base) if b < batch_id]
-        m = start
         if earlier:
             m = int(read_batch_ids(session, highest, "max_user_id bigint", earlier[-1:]).first()[0])
+        else:
+            # Only the first batch scans the stored ratings for the starting highest id.
+            m = max_user_id_value(read_table(session, data_dir, "ratings"))
         assigned = assign_user_ids(batch, m, partitions).persist()
         write_batch(assigned.select("post_id", "requested_id", "user_id", "is_new"), f"{base}/assignments", batch_id)
         top = assigned.agg(F.greatest(F.max("m_after"), F.lit(m).cast("bigint")).alias("max_user_id"))
