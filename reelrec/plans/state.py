@@ -1,7 +1,7 @@
 """Versioned, complete-or-ignored state of the service.
 
-A version folder ``v=<n>`` holds the ratings, the fitted model and one row
-of metrics (highest user id, holdout RMSE).  The completion marker is
+A version folder ``v=<n>`` holds the ratings, the fitted model, the popular
+pool and one row of metrics (highest user id, holdout RMSE).  The completion marker is
 written last, so a reader taking the newest version with a marker never sees
 a half-written state; a version without one is ignored and may be written
 again.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelrec import fs
 from reelrec.plans.common import COMPLETE, mark_complete, one_row
-from reelrec.plans.startup import startup_train_and_evaluate, served_model
+from reelrec.plans.startup import popular_pool, served_model, startup_train_and_evaluate
 from reelrec.session import job_dir
 from reelrec.sources.tables import read_table
 
@@ -53,6 +53,7 @@ def publish_engine_state(spark: SparkSession, data_dir: str, state_dir: str | No
     ratings.write.mode("overwrite").parquet(f"{path}/ratings")
     n_ratings = spark.read.parquet(f"{path}/ratings").count()
     served_model(spark, data_dir).write().overwrite().save(f"{path}/model")
+    popular_pool(spark, data_dir).write.mode("overwrite").parquet(f"{path}/popular_pool")
     metrics = one_row(spark, _METRICS, (version, n_ratings, started["max_user_id"], started["rmse"]))
     metrics.write.mode("overwrite").parquet(f"{path}/metrics")
     mark_complete(spark, path)
