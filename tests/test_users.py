@@ -35,7 +35,7 @@ def test_example_from_ten(spark):
     assert [(r.user_id, r.is_new) for r in got] == [(11, True), (4, False), (20, True), (15, False), (21, True), (21, False)]
 
 
-@pytest.mark.parametrize("seed,buckets", [(1, 1), (2, 4), (3, 8), (4, 16)])
+@pytest.mark.parametrize("seed,buckets", [(1, 1), (2, 4), (3, 8), (4, 16), (5, 200)])
 def test_random_matches_sequential(spark, seed, buckets):
     rnd = random.Random(seed)
     ids = [None if rnd.random() < 0.3 else rnd.randint(0, 400) for _ in range(2000)]
