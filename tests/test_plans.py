@@ -43,3 +43,21 @@ def test_request_filters_reach_the_scan(spark):
     requests = valid_of_kind(read_table(spark, D, "api_requests"), "movie")
     text = plan(serving.answer_lookups(requests, read_table(spark, D, "movies")))
     assert "EqualTo(kind,movie)" in text
+
+
+def test_no_python_evaluation_or_cartesian_products(spark):
+    from reelrec.plans import draft, startup, submissions
+
+    jobs = [
+        catalogue.movie_rating_counts, catalogue.most_rated_movies, catalogue.ratings_with_movies,
+        catalogue.approx_most_rated_movies, catalogue.user_rating_counts,
+        serving.validate_api_requests, serving.serve_prediction_requests, serving.serve_random_popular_movie,
+        serving.sample_catalogue_movie, serving.cold_start_request_share, serving.answer_request_log,
+        startup.holdout_predictions_keep_cold, startup.evaluate_holdout_rmse, startup.recommend_top10_all_users,
+        submissions.parse_json_posts, submissions.assign_user_ids, submissions.flag_known_users,
+        submissions.append_new_ratings, submissions.popular_pool_after_submissions,
+        draft.draft_serve_predictions,
+    ]
+    for job in jobs:
+        nodes = set(_nodes(plan(job(spark, D))))
+        assert not nodes & {"BatchEvalPython", "ArrowEvalPython", "CartesianProduct"}, job.__name__
