@@ -30,12 +30,25 @@ from reelrec.sources.tables import keyed_ratings, read_keyed_ratings, read_table
 @dataclass(frozen=True)
 class EngineState:
     movies: DataFrame
-    ratings: DataFrame
+    stored: DataFrame
     max_user_id: int
     model: ALSModel
     rmse: float | None
     folder: str
-    generation: int = 0
+    batches: tuple[str, ...] = ()
+
+    @property
+    def generation(self) -> int:
+        return len(self.batches)
+
+    @property
+    def ratings(self) -> DataFrame:
+        """Stored ratings plus every appended batch, read as one scan: ``user_id, movie_id, rating, row_key``."""
+        if not self.batches:
+            return self.stored
+        spark = self.stored.sparkSession
+        appended = keyed_ratings(with_row_origin(spark.read.parquet(*self.batches)))
+        return self.stored.unionByName(appended)
 
     def lookup_movies(self, movie_ids: DataFrame) -> DataFrame:
         """Catalogue entries of the ids in ``movie_ids`` (column ``movie_id``)."""
@@ -72,7 +85,7 @@ def start_state(spark: SparkSession, data_dir: str) -> EngineState:
     top = ratings.agg(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id")))).first()[0]
     return EngineState(
         movies=read_table(spark, data_dir, "movies"),
-        ratings=ratings,
+        stored=ratings,
         max_user_id=int(top or 0),
         model=model,
         rmse=rmse,
@@ -84,7 +97,8 @@ def add_ratings_and_retrain(state: EngineState, new: DataFrame) -> EngineState:
     """Append ``user_id, movie_id, rating`` rows, split everything again, refit and re-evaluate.
 
     The rows are written as a new batch folder first and read back, so each
-    gets a stable row key from its place in that file.  With no new rows the
+    gets a stable row key from its place in its file, and the state reads all
+    of its batches as one scan however many were added.  With no new rows the
     state is returned unchanged.
     """
     spark = new.sparkSession
@@ -96,22 +110,13 @@ def add_ratings_and_retrain(state: EngineState, new: DataFrame) -> EngineState:
     )
     rows.write.mode("overwrite").parquet(path)
     mark_complete(spark, path)
-    written = keyed_ratings(with_row_origin(spark.read.parquet(path)).withColumn(
-        "source_file", F.concat(F.lit(f"batch={batch}/"), F.col("source_file"))
-    ))
+    written = spark.read.parquet(path)
     if written.limit(1).count() == 0:
         return state
-    ratings = state.ratings.unionByName(written)
-    split = split_of(ratings)
+    grown = replace(state, batches=state.batches + (path,))
+    split = split_of(grown.ratings)
     model = stored_model(spark, f"{state.folder}/models/batch={batch}", lambda: split.where("is_train"), SERVED_PARAMS)
     train_mean = split.where("is_train").agg(F.avg("rating")).first()[0]
     rmse = evaluate_split(model, split, train_mean).first()["rmse"]
     top = written.agg(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id")))).first()[0]
-    return replace(
-        state,
-        ratings=ratings,
-        max_user_id=max(state.max_user_id, int(top or 0)),
-        model=model,
-        rmse=rmse,
-        generation=state.generation + 1,
-    )
+    return replace(grown, max_user_id=max(state.max_user_id, int(top or 0)), model=model, rmse=rmse)
