@@ -14,6 +14,8 @@ def test_publish_and_restore(spark, scratch):
     second = state.publish_engine_state(spark, d, folder).first()
     assert (first.version, second.version) == (1, 2)
     assert second.complete and second.n_ratings == first.n_ratings
+    pool = spark.read.parquet(f"{folder}/v=2/popular_pool")
+    assert 0 < pool.count() <= 200 and pool.columns == ["rank", "movie_id", "title", "n_ratings"]
     os.makedirs(f"{folder}/v=3/ratings")
     row, model = state.restore_state(spark, folder)
     assert row.first().version == 2
