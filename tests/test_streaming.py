@@ -102,3 +102,14 @@ def test_streamed_answers_equal_batch_answers(spark, split_dir):
     predicted = jobs.stream_serve_prediction_requests(spark, split_dir, files_per_batch=1)
     batch = serving.serve_prediction_requests(spark, split_dir)
     assert sorted(map(tuple, predicted.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_uploads_stream_without_uploads_reports_the_startup_fit(spark, scratch):
+    src = data_dir("sf0.001")
+    for name in ("movies", "ratings"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{src}/rating_uploads.parquet").limit(0).write.parquet(f"{scratch}/rating_uploads.parquet")
+    state = jobs.stream_uploads_retrain(spark, scratch).first()
+    started = startup.startup_train_and_evaluate(spark, scratch).first()
+    assert state.n_stored == spark.read.parquet(f"{scratch}/ratings.parquet").count()
+    assert (state.max_user_id, state.rmse) == (started.max_user_id, started.rmse)
