@@ -18,19 +18,26 @@ from pyspark.sql import functions as F
 class AlsParams:
     """Hyper-parameters of one fit.
 
-    ``blocks`` sets both user and item block counts.  It decides how the
-    solve is spread over the cluster and, with ``seed``, which factors come
-    out: keep it fixed for a deployment so refits stay comparable.
+    ``blocks`` sets both user and item block counts, which decide how the
+    solve is spread over the cluster.  By default it follows the cluster's
+    parallelism (never fewer than MLlib's 10), so a large cluster gets as
+    many blocks as it has cores.  Blocks and ``seed`` together decide which
+    factors come out: pin ``blocks`` for a deployment whose refits must stay
+    comparable across cluster sizes.
     """
 
     rank: int = 10
     max_iter: int = 9
     reg: float = 0.05
     seed: int = 12345
-    blocks: int = 10
+    blocks: int | None = None
 
     def key(self) -> str:
-        return f"r{self.rank}-i{self.max_iter}-l{self.reg}-s{self.seed}-b{self.blocks}"
+        blocks = "auto" if self.blocks is None else self.blocks
+        return f"r{self.rank}-i{self.max_iter}-l{self.reg}-s{self.seed}-b{blocks}"
+
+    def block_count(self, parallelism: int) -> int:
+        return self.blocks if self.blocks is not None else max(10, int(parallelism))
 
 
 # The served model: 9 iterations, regularisation 0.05, default rank.
@@ -45,6 +52,7 @@ def fit_als(train: DataFrame, params: AlsParams = SERVED_PARAMS) -> ALSModel:
     Regularisation is scaled by each user's and movie's row count (MLlib's
     ALS-WR), there are no bias terms and predictions are not clamped.
     """
+    blocks = params.block_count(train.sparkSession.sparkContext.defaultParallelism)
     data = train.select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("movie_id").cast("int").alias("movie_id"),
@@ -61,8 +69,8 @@ def fit_als(train: DataFrame, params: AlsParams = SERVED_PARAMS) -> ALSModel:
         ratingCol="rating",
         coldStartStrategy="drop",
         seed=params.seed,
-        numUserBlocks=params.blocks,
-        numItemBlocks=params.blocks,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         checkpointInterval=10,
         intermediateStorageLevel="MEMORY_AND_DISK",
         finalStorageLevel="MEMORY_AND_DISK",
