@@ -14,19 +14,20 @@ INT32_MAX = 2147483647
 
 # Blanks are spaces and tabs.
 _BLANKS = "[ \t]"
-_DIGITS = "^[0-9]+$"
+# \\z is the very end; $ would also match before a final line break.
+_DIGITS = "^[0-9]+\\z"
 # A decimal number as users type it: optional sign, digits, optional fraction.
-_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]+)?$"
+_DECIMAL = "^[+-]?[0-9]+(\\.[0-9]+)?\\z"
 
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(c, f"^{_BLANKS}+|{_BLANKS}+$", "")
+    return F.regexp_replace(c, f"^{_BLANKS}+|{_BLANKS}+\\z", "")
 
 
 def is_blank(c: Column) -> Column:
     """True for null, empty or blanks-only text."""
-    return c.isNull() | F.regexp_like(c, F.lit(f"^{_BLANKS}*$"))
+    return c.isNull() | F.regexp_like(c, F.lit(f"^{_BLANKS}*\\z"))
 
 
 def digits_id_value(c: Column) -> Column:

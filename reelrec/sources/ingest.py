@@ -40,7 +40,7 @@ def parse_upload_lines(uploads: DataFrame) -> DataFrame:
     lines = uploads.select(
         "upload_id", "user_id", F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
     )
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     fields = F.split(text, ",", -1)
     movie = digits_id_value(strip_blanks(F.get(fields, 0)))
     rating = decimal_text_value(strip_blanks(F.get(fields, 1)))
@@ -106,15 +106,18 @@ def parse_form_triples(forms: DataFrame) -> DataFrame:
     )
 
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPE = "^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _json_id(v: Column) -> Column:
-    """A JSON integer or a string of ASCII digits within the 32-bit range, as BIGINT; else null."""
+def _json_id(v: Column, written: Column) -> Column:
+    """A JSON integer or a string of ASCII digits within the 32-bit range, as BIGINT; else null.
+
+    ``written`` is the value's text: a variant keeps no trailing zeros, so it
+    cannot tell ``12.0``, which is no integer, from ``12``.
+    """
     kind = F.schema_of_variant(v)
-    whole = kind.isin(*_INTEGER_TYPES) | F.regexp_like(kind, F.lit("^DECIMAL\\([0-9]+,0\\)$"))
-    number = F.try_variant_get(v, "$", "decimal(38,0)")
+    whole = F.regexp_like(kind, F.lit(_NUMBER_TYPE)) & F.regexp_like(written, F.lit("^-?[0-9]+\\z"))
+    number = written.try_cast("decimal(38,0)")
     as_number = F.when(whole & number.between(-INT32_MAX - 1, INT32_MAX), number.cast("bigint"))
     as_text = F.when(kind == "STRING", digits_id_value(F.try_variant_get(v, "$", "string")))
     return F.coalesce(as_number, as_text)
@@ -143,7 +146,9 @@ def parse_json_pairs(posts: DataFrame) -> DataFrame:
     Returns ``post_id, pair_no, user_id, raw, status, reason, movie_id, rating``;
     ``reason`` ('payload', 'pair_shape', 'movie_id' or 'rating') says why.
     """
-    v = F.try_parse_json(F.col("payload"))
+    # The parser ignores what follows the first value; inside an object and inside an array it cannot.
+    alone = F.try_parse_json(F.concat(F.lit('{"p":'), "payload", F.lit("}"))).isNotNull() & F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull()
+    v = F.when(alone, F.try_parse_json(F.col("payload")))
     elems = F.try_variant_get(v, "$", "array<variant>")
     all_arrays = F.forall(elems, lambda e: F.coalesce(F.schema_of_variant(e).startswith("ARRAY"), F.lit(False)))
     post_ok = F.coalesce(elems.isNotNull() & all_arrays, F.lit(False))
@@ -159,11 +164,12 @@ def parse_json_pairs(posts: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("movie_id"),
         F.lit(None).cast("double").alias("rating"),
     )
+    written = F.from_json("payload", "array<array<string>>")
     pairs = checked.where("post_ok").select(
-        "post_id", "user_id", F.posexplode("elems").alias("pair_no", "elem")
-    )
+        "post_id", "user_id", F.posexplode(F.arrays_zip("elems", written.alias("written"))).alias("pair_no", "both")
+    ).select("post_id", "user_id", "pair_no", F.col("both.elems").alias("elem"), F.col("both.written").alias("written"))
     values = F.try_variant_get(F.col("elem"), "$", "array<variant>")
-    movie = _json_id(F.get(values, 0))
+    movie = _json_id(F.get(values, 0), F.get(F.col("written"), 0))
     rating = _json_rating(F.get(values, 1))
     two = F.coalesce(F.size(values) == 2, F.lit(False))
     ok = two & movie.isNotNull() & rating.isNotNull()
