@@ -8,6 +8,7 @@ always moves through DataFrame readers and writers.
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _path(spark: SparkSession, path: str):
@@ -55,16 +56,14 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Total size, file and folder counts and modification time of ``path``, as one string.
+    """The number of files under ``path`` and a hash of their names, lengths and modification times.
 
     Used to decide whether outputs derived earlier from the same folder may be
-    reused: adding, removing or resizing input files changes it.  It costs
-    one content-summary call instead of a listing walked file by file, so a
-    table of many thousands of files is fingerprinted as cheaply as one.
+    reused: adding, removing, resizing or rewriting a file changes it.  Spark
+    lists the files, in parallel where they are many, and does not read them.
     """
-    p, fs = _path(spark, path)
-    if not fs.exists(p):
+    if not exists(spark, path):
         return "missing"
-    summary = fs.getContentSummary(p)
-    modified = fs.getFileStatus(p).getModificationTime()
-    return f"{summary.getLength()}:{summary.getFileCount()}:{summary.getDirectoryCount()}:{modified}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    n, digest = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n}:{digest}"

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec import fs
-from reelrec.plans.common import COMPLETE, mark_complete, one_row
+from reelrec.plans.common import COMPLETE, is_complete, mark_complete, one_row
 from reelrec.plans.startup import popular_pool, served_model, startup_train_and_evaluate
 from reelrec.session import job_dir
 from reelrec.sources.tables import read_table
 
+# What the marker says while its version is written again.
+REPLACING = "replacing"
 _METRICS = "version bigint, n_ratings bigint, max_user_id bigint, rmse double"
 
 
@@ -26,12 +28,16 @@ def default_state_dir(spark: SparkSession, data_dir: str) -> str:
     return job_dir(spark, "engine_state", data_dir)
 
 
+def _is_published(spark: SparkSession, path: str) -> bool:
+    return is_complete(spark, path) and fs.read_text(spark, f"{path}/{COMPLETE}") != REPLACING
+
+
 def _versions(spark: SparkSession, state_dir: str, complete_only: bool) -> list[int]:
     found = []
     for name in fs.list_children(spark, state_dir):
         if name.startswith("v=") and name[2:].isdigit():
             n = int(name[2:])
-            if not complete_only or fs.exists(spark, f"{state_dir}/{name}/{COMPLETE}"):
+            if not complete_only or _is_published(spark, f"{state_dir}/{name}"):
                 found.append(n)
     return sorted(found)
 
@@ -49,6 +55,9 @@ def publish_engine_state(spark: SparkSession, data_dir: str, state_dir: str | No
         version = (existing[-1] + 1) if existing else 1
     path = f"{state_dir}/v={version}"
     started = startup_train_and_evaluate(spark, data_dir).first()
+    if is_complete(spark, path):
+        # Until all parts are replaced, the version does not count as complete.
+        fs.write_text(spark, f"{path}/{COMPLETE}", REPLACING)
     ratings = read_table(spark, data_dir, "ratings").select("user_id", "movie_id", "rating")
     ratings.write.mode("overwrite").parquet(f"{path}/ratings")
     n_ratings = spark.read.parquet(f"{path}/ratings").count()

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 _PACKAGE_FOLDER = "reelrec"
 # Bumped whenever stored intermediate results are derived differently, so
 # outputs written by an earlier version of the library are never reused.
-LAYOUT_VERSION = 6
+LAYOUT_VERSION = 7
 
 
 def build_local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "reelrec") -> SparkSession:
@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     The configured folder itself is used (not the per-application subfolder
     Spark creates inside it), so streaming checkpoints, stores and saved
     models survive a restart of the application.  Only when nothing is
-    configured, as in a local test session, a fresh private folder is created
+    configured in a session without executors of their own, a fresh private folder is created
     and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="reelrec-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

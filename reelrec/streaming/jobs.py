@@ -63,7 +63,7 @@ def stream_accumulate_ratings(spark: SparkSession, data_dir: str, files_per_batc
         write_batch(batch, base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), base, checkpoint, handle)
     return read_batches(spark, base, RATINGS_COLS)
 
 
@@ -81,7 +81,7 @@ def stream_quarantine_ratings(spark: SparkSession, data_dir: str, files_per_batc
         rows.unpersist()
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), base, checkpoint, handle)
     done = completed_batches(spark, base)
     return read_batch_ids(spark, good, QUARANTINE_COLS, done).unionByName(
         read_batch_ids(spark, bad, QUARANTINE_COLS, done)
@@ -101,7 +101,7 @@ def _stream_parse(spark, data_dir, job, table, parse, accepted_cols, rejected_co
         parsed.unpersist()
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, table, files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, table, files_per_batch), base, checkpoint, handle)
     return read_batch_ids(spark, good, accepted_cols, completed_batches(spark, base))
 
 
@@ -137,7 +137,7 @@ def stream_max_user_id(spark: SparkSession, data_dir: str, files_per_batch: int
         write_batch(batch.select(F.coalesce("m", F.lit(0)).cast("bigint").alias("max_user_id")), base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(running, checkpoint, handle, output_mode="complete")
+    run_to_end(running, base, checkpoint, handle, output_mode="complete")
     latest = latest_row(spark, base, "max_user_id bigint")
     return latest.agg(F.coalesce(F.max("max_user_id"), F.lit(0)).cast("bigint").alias("max_user_id"))
 
@@ -157,7 +157,7 @@ def stream_most_rated_movies(spark: SparkSession, data_dir: str, files_per_batch
         write_batch(catalog.top_ranked(batch.join(titles, "movie_id"), "n_ratings"), base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(counts, checkpoint, handle, output_mode="complete")
+    run_to_end(counts, base, checkpoint, handle, output_mode="complete")
     return latest_row(spark, base, POOL_COLS)
 
 
@@ -182,7 +182,7 @@ def stream_assign_user_ids(spark: SparkSession, data_dir: str, files_per_batch:
         assigned.unpersist()
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "rating_forms", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "rating_forms", files_per_batch), base, checkpoint, handle)
     return read_batch_ids(spark, f"{base}/assignments", ASSIGN_COLS, completed_batches(spark, base))
 
 
@@ -215,7 +215,7 @@ def retrain_on_rating_stream(spark: SparkSession, data_dir: str, files_per_batch
         _refit_state(session, base, batch_id, rows)
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch, with_origin=True), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch, with_origin=True), base, checkpoint, handle)
     return latest_row(spark, f"{base}/state", STATE_COLS, marker_root=base)
 
 
@@ -244,7 +244,7 @@ def stream_uploads_retrain(spark: SparkSession, data_dir: str, files_per_batch:
         _refit_state(session, base, batch_id, rows)
         mark_batch(session, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "rating_uploads", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "rating_uploads", files_per_batch), base, checkpoint, handle)
     if completed_batches(spark, base):
         return latest_row(spark, f"{base}/state", STATE_COLS, marker_root=base)
     started = startup_train_and_evaluate(spark, data_dir).first()
@@ -262,7 +262,7 @@ def stream_serve_prediction_requests(spark: SparkSession, data_dir: str, files_p
         write_batch(answer_predictions(model, valid), base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), base, checkpoint, handle)
     return read_batches(spark, base, PREDICTION_COLS)
 
 
@@ -277,5 +277,5 @@ def stream_serve_top_k_requests(spark: SparkSession, data_dir: str, files_per_ba
         write_batch(answer_top_k(model, valid, movies), base, batch_id)
         mark_batch(batch.sparkSession, base, batch_id)
 
-    run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), checkpoint, handle)
+    run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), base, checkpoint, handle)
     return read_batches(spark, base, TOP_K_COLS)
