@@ -14,16 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Training rows that one ALS block should hold.
+ROWS_PER_BLOCK = 5_000_000
+
+
 @dataclass(frozen=True)
 class AlsParams:
     """Hyper-parameters of one fit.
 
     ``blocks`` sets both user and item block counts, which decide how the
-    solve is spread over the cluster.  By default it follows the cluster's
-    parallelism (never fewer than MLlib's 10), so a large cluster gets as
-    many blocks as it has cores.  Blocks and ``seed`` together decide which
-    factors come out: pin ``blocks`` for a deployment whose refits must stay
-    comparable across cluster sizes.
+    solve is spread over the cluster.  Blocks and ``seed`` together decide
+    which factors come out, so the default follows from the number of
+    training rows alone (one block per ``ROWS_PER_BLOCK``, at least MLlib's
+    10): the same rows give the same factors on any cluster.
     """
 
     rank: int = 10
@@ -33,11 +36,11 @@ class AlsParams:
     blocks: int | None = None
 
     def key(self) -> str:
-        blocks = "auto" if self.blocks is None else self.blocks
+        blocks = f"1per{ROWS_PER_BLOCK}" if self.blocks is None else self.blocks
         return f"r{self.rank}-i{self.max_iter}-l{self.reg}-s{self.seed}-b{blocks}"
 
-    def block_count(self, parallelism: int) -> int:
-        return self.blocks if self.blocks is not None else max(10, int(parallelism))
+    def block_count(self, n_rows: int) -> int:
+        return self.blocks if self.blocks is not None else max(10, -(-n_rows // ROWS_PER_BLOCK))
 
 
 # The served model: 9 iterations, regularisation 0.05, default rank.
@@ -52,7 +55,7 @@ def fit_als(train: DataFrame, params: AlsParams = SERVED_PARAMS) -> ALSModel:
     Regularisation is scaled by each user's and movie's row count (MLlib's
     ALS-WR), there are no bias terms and predictions are not clamped.
     """
-    blocks = params.block_count(train.sparkSession.sparkContext.defaultParallelism)
+    blocks = params.blocks or params.block_count(train.count())
     data = train.select(
         F.col("user_id").cast("int").alias("user_id"),
         F.col("movie_id").cast("int").alias("movie_id"),
@@ -86,17 +89,17 @@ def factors_table(model: ALSModel) -> DataFrame:
 
 
 def _with_int_ids(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("__u", F.col("user_id").cast("int")).withColumn(
-        "__m", F.col("movie_id").cast("int")
-    )
+    # Ids outside 32 bits have no factors, and neither has -1.
+    known = lambda c: F.coalesce(F.col(c).try_cast("int"), F.lit(-1))
+    return pairs.withColumn("__u", known("user_id")).withColumn("__m", known("movie_id"))
 
 
 def score_pairs(model: ALSModel, pairs: DataFrame, keep_cold: bool = False) -> DataFrame:
     """Add ``prediction FLOAT`` (dot product of the two factor vectors).
 
     Pairs whose user or movie has no factors are dropped, or, with
-    ``keep_cold``, kept with a null prediction and ``is_cold`` true.  Ids must
-    be non-null and within the 32-bit range.
+    ``keep_cold``, kept with a null prediction and ``is_cold`` true.  Null ids
+    and ids outside the 32-bit range have no factors.
     """
     scorer = model.copy()
     scorer.setUserCol("__u").setItemCol("__m").setPredictionCol("__p")
@@ -116,7 +119,7 @@ def recommend_for_all(model: ALSModel, k: int) -> DataFrame:
 
 def recommend_for_users(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
     """Top ``k`` for the users in ``users`` (column ``user_id``); untrained users give no row."""
-    subset = users.select(F.col("user_id").cast("int").alias("user_id"))
+    subset = users.select(F.col("user_id").try_cast("int").alias("user_id")).where("user_id is not null")
     return model.recommendForUserSubset(subset, k)
 
 

@@ -21,7 +21,8 @@ def split_ratings(ratings: DataFrame, train_share: float = 0.8, seed: int = SERV
     """Add ``is_train``: true for about ``train_share`` of the rows.
 
     ``ratings`` needs ``user_id, movie_id, rating`` and ``row_key`` (the part of
-    a row's identity beyond its values).  Exact copies share a side.
+    a row's identity beyond its values).  Exact copies have
+    different row keys and are split independently.
     """
     u = seeded_uniform(seed, F.col("user_id"), F.col("movie_id"), F.col("rating"), F.col("row_key"))
     return ratings.withColumn("is_train", u < F.lit(float(train_share)))

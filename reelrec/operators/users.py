@@ -59,8 +59,16 @@ def flag_known_users(users: DataFrame, ratings: DataFrame, max_id: int) -> DataF
 
 
 def _ordered_buckets(posts: DataFrame, order: list[str], n_buckets: int) -> DataFrame:
-    """Range-partition rows by ``order`` and tag each with its ordered bucket number."""
-    return posts.repartitionByRange(n_buckets, *order).withColumn("__b", F.spark_partition_id())
+    """Tag each row with the number of its bucket; buckets are ordered by arrival time.
+
+    The bounds are computed once and then are constants, so every use of the
+    result sees the same buckets.
+    """
+    at = F.unix_micros(F.col(order[0]).cast("timestamp"))
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    bounds = posts.agg(F.percentile_approx(at, shares, 10_000)).first()[0] if shares else None
+    earlier = [F.when(at > b, 1).otherwise(0) for b in sorted(set(bounds or []))]
+    return posts.withColumn("__b", sum(earlier, F.lit(0)))
 
 
 def assign_user_ids(posts: DataFrame, start_max: int, n_buckets: int = 8) -> DataFrame:
@@ -74,7 +82,7 @@ def assign_user_ids(posts: DataFrame, start_max: int, n_buckets: int = 8) -> Dat
     of null ids, ``m`` after a post equals
     ``n + max(start_max, running max of (id - n))``, and both running terms
     combine across ordered buckets by prefix offsets.  Rows are therefore
-    range-partitioned into ``n_buckets`` ordered buckets, the windows run per
+    put in ``n_buckets`` buckets by arrival time, the windows run per
     bucket in parallel, and a per-bucket summary of at most ``n_buckets`` rows
     supplies each bucket's starting point.  No step holds all posts in one task.
 
