@@ -16,6 +16,7 @@ from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from reelrec.llm.stored import stored
 
@@ -52,7 +53,7 @@ def describe(text: str | None, letters: np.ndarray) -> np.ndarray | None:
     return counts / norm if norm else None
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def _described(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     letters = letter_table()
     for batch in texts:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from reelrec.llm.stored import new_folder, stored
 
@@ -64,14 +65,14 @@ def segments(block: bytes, size: int = SEGMENT_BYTES) -> list[bytes]:
             return out
 
 
-@F.pandas_udf("array<binary>")
+@F.pandas_udf(ArrayType(BinaryType()))
 def _response_segments(payloads: Iterator[pd.Series]) -> Iterator[pd.Series]:
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
     for batch in payloads:
         yield batch.map(lambda p: segments(head + chunked(bytes(p))))
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _payload(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The decoded payload of HTTP response blocks; null if the framing is broken."""
 
@@ -85,7 +86,7 @@ def _payload(blocks: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield batch.map(decode)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def _joined(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in parts:
         yield batch.map(lambda p: b"".join(bytes(x) for x in p))
