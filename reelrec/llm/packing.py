@@ -8,7 +8,6 @@ helps.  Documents longer than a sequence are cut; all others stay whole.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.llm.stored import stored
-from reelrec.llm.tokens import PartCache, tokenizer_path
+from reelrec.llm.tokens import MARK, PartCache, tokenizer_path
 
 CAPACITY = 2048
 END = 0
@@ -64,7 +63,7 @@ def _packed(path: str, capacity: int):
     fields = ["id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = PartCache(path, lambda _, e: array("I", e.ids).tobytes())
+        encode = PartCache(path, lambda _, ids: ids.tobytes(), f" {MARK} ")
         size, next_bin = 4 * capacity, _numbered(0)
         ids, rows = [], []
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrec.llm.tokens import PartCache, tokenizer_path
+from reelrec.llm.tokens import MARK, PartCache, tokenizer_path
 
 CHUNK = 1 << 16
 OVERLAP = 1 << 9
@@ -54,7 +54,7 @@ def _counts(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A part that is empty or ends in white space does not end at a boundary: its count is marked as unusable.
         unsafe = -(1 << 50)
-        known = PartCache(path, lambda part, e: unsafe if part == " " or part[-1:].isspace() else len(e.ids))
+        known = PartCache(path, lambda part, ids: unsafe if part[-1:].isspace() else len(ids), f" {MARK}")
         for batch in batches:
             out = []
             for at in range(0, batch.num_rows, 200):

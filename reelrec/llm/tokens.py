@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 TOKENIZER_DIR = "TOKENIZER_DIR"
+#: A control character that stands between parts encoded together.
+MARK = "\x01"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -14,14 +18,23 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class PartCache(dict):
-    """What a tokenizer makes of parts of texts, each encoded once while it is remembered."""
+    """What ``value(part, ids)`` makes of parts of texts, each encoded once while it is remembered.
+
+    New parts are encoded many at a time, with ``separator``, which holds
+    ``MARK``, behind each: the tokenizer must split there whatever the parts are.
+    """
 
-    def __init__(self, path: str, value: Callable, parts: int = 300_000, chars: int = 16_000_000) -> None:
+    def __init__(self, path: str, value: Callable[[str, np.ndarray], object], separator: str, parts: int = 500_000, chars: int = 16_000_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         super().__init__()
-        self.tokenizer, self.value, self.parts, self.chars, self.held = Tokenizer.from_file(path), value, parts, chars, 0
+        self.tokenizer, self.value, self.separator, self.parts, self.chars, self.held = Tokenizer.from_file(path), value, separator, parts, chars, 0
+        between = self.ids(f"a{separator}")[len(self.ids("a")) :]
+        self.mark, self.before = between[-1], len(between) - 1
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def learn(self, parts: Iterable[str]) -> None:
         """Encode those of ``parts`` that are not remembered; all of them are when this returns."""
@@ -30,8 +43,14 @@ class PartCache(dict):
         if len(self) + len(new) > self.parts or self.held > self.chars:
             self.clear()
             new, self.held = parts, 0
-        new = list(new)
-        for at in range(0, len(new), 4096):
-            some = new[at : at + 4096]
-            self.update(zip(some, map(self.value, some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False))))
+        together = [p for p in new if MARK not in p]
+        for at in range(0, len(together), 4096):
+            some = together[at : at + 4096]
+            ids = self.ids("".join([p + self.separator for p in some]))
+            ends = np.flatnonzero(ids == self.mark)
+            starts = [0, *(ends[:-1] + 1).tolist()]
+            for part, a, b in zip(some, starts, (ends - self.before).tolist(), strict=True):
+                self[part] = self.value(part, ids[a:b])
+        for part in new.difference(together):
+            self[part] = self.value(part, self.ids(part))
         self.held += sum(map(len, new))
