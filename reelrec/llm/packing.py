@@ -9,6 +9,7 @@ helps.  Documents longer than a sequence are cut; all others stay whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -59,6 +60,18 @@ def _numbered(turn: int) -> int:
     return (turn << 56) | (TaskContext.get().partitionId() << 32)
 
 
+def _parts(text: str) -> list[str]:
+    """Parts of ``text`` that a lower-case vocabulary without white space encodes independently.
+
+    Lower case is applied early, so that parts are shared, where that cannot
+    change the ids: not beside special tokens, before composition or to a
+    sigma, whose lower case depends on its place.
+    """
+    if "<|" not in text and "\u03a3" not in text and is_normalized("NFC", text):
+        text = text.lower()
+    return text.replace("\n", " ").split(" ")
+
+
 def _packed(path: str, capacity: int):
     fields = ["id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
 
@@ -80,11 +93,10 @@ def _packed(path: str, capacity: int):
         for batch in batches:
             ids.append(batch.column(0))
             for at in range(0, batch.num_rows, 200):
-                # White space separates tokens in this vocabulary, so texts are encoded part by part between spaces.
-                texts = [(t or "").split(" ") for t in batch.column(1).slice(at, 200).to_pylist()]
-                encode.learn(w for t in texts for w in t)
+                texts = [_parts(t or "") for t in batch.column(1).slice(at, 200).to_pylist()]
+                encode.learn(set().union(*texts))
                 for doc, parts in enumerate(texts, seen + at):
-                    data = b"".join([encode[w] for w in parts]) + END.to_bytes(4, "little")
+                    data = b"".join(map(encode.__getitem__, parts)) + END.to_bytes(4, "little")
                     for piece, start in enumerate(range(0, len(data), size)):
                         own = data[start : start + size]
                         rows.append((doc, piece, start // 4, len(own) // 4, crc32(own)))

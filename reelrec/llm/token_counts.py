@@ -60,14 +60,14 @@ def _counts(path: str):
             for at in range(0, batch.num_rows, 200):
                 texts = batch.column(1).slice(at, 200).to_pylist()
                 parts = [[] if t is None or len(t) > CHUNK else (" " + t.replace(" ", "\0 ")).split("\0") if "\0" not in t else [] for t in texts]
-                known.learn(p for x in parts for p in x[1:])
+                known.learn(set().union(*(x[1:] for x in parts)))
                 first = [x[0][1:] if x else "" for x in parts]
                 heads = [len(e.ids) for e in known.tokenizer.encode_batch_fast(first, add_special_tokens=False)]
                 for text, own, part, head in zip(texts, first, parts, heads):
                     if not text:
                         out.append(0)
                         continue
-                    n = head + sum([known[p] for p in part[1:]]) if part and not (len(part) > 1 and (not own or own[-1].isspace())) else -1
+                    n = head + sum(map(known.__getitem__, part[1:])) if part and not (len(part) > 1 and (not own or own[-1].isspace())) else -1
                     # The text may end in white space: the last part's mark is then right to send it on.
                     out.append(n if n >= 0 else count_in_chunks(known.tokenizer, text))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(out, pa.int64())], ["id", "n_bytes", "n_tokens"])

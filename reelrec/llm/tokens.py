@@ -10,6 +10,9 @@ import numpy as np
 TOKENIZER_DIR = "TOKENIZER_DIR"
 #: A control character that stands between parts encoded together.
 MARK = "\x01"
+ENDINGS = (".", ",")
+#: Parts encoded at a time; the tokenizer takes longer over each part of a long text.
+TOGETHER = 64
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -22,6 +25,7 @@ class PartCache(dict):
 
     New parts are encoded many at a time, with ``separator``, which holds
     ``MARK``, behind each: the tokenizer must split there whatever the parts are.
+    Values of neighbouring parts must add up.
     """
 
     def __init__(self, path: str, value: Callable[[str, np.ndarray], object], separator: str, parts: int = 500_000, chars: int = 16_000_000) -> None:
@@ -33,6 +37,8 @@ class PartCache(dict):
         between = self.ids(f"a{separator}")[len(self.ids("a")) :]
         self.mark, self.before = between[-1], len(between) - 1
 
+        self.ends = {c: value(c, self.ids(c)) for c in ENDINGS}
+
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
@@ -43,9 +49,12 @@ class PartCache(dict):
         if len(self) + len(new) > self.parts or self.held > self.chars:
             self.clear()
             new, self.held = parts, 0
+        # A full stop or comma after a letter is a token of its own: such parts are put together from the rest.
+        ended = [p for p in new if p[-1:] in ENDINGS and p[-2:-1].isalpha()]
+        new = (new.difference(ended) | {p[:-1] for p in ended}).difference(self)
         together = [p for p in new if MARK not in p]
-        for at in range(0, len(together), 4096):
-            some = together[at : at + 4096]
+        for at in range(0, len(together), TOGETHER):
+            some = together[at : at + TOGETHER]
             ids = self.ids("".join([p + self.separator for p in some]))
             ends = np.flatnonzero(ids == self.mark)
             starts = [0, *(ends[:-1] + 1).tolist()]
@@ -53,4 +62,6 @@ class PartCache(dict):
                 self[part] = self.value(part, ids[a:b])
         for part in new.difference(together):
             self[part] = self.value(part, self.ids(part))
-        self.held += sum(map(len, new))
+        for part in ended:
+            self[part] = self[part[:-1]] + self.ends[part[-1]]
+        self.held += sum(map(len, new)) + sum(map(len, ended))
