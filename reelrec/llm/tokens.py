@@ -42,16 +42,20 @@ class PartCache(dict):
     def ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
+    def unknown(self, parts: set[str]) -> set[str]:
+        # One lookup a part: set.difference would walk the whole cache, as this is not a plain dict.
+        return {p for p in parts if p not in self}
+
     def learn(self, parts: Iterable[str]) -> None:
         """Encode those of ``parts`` that are not remembered; all of them are when this returns."""
         parts = set(parts)
-        new = parts.difference(self)
+        new = self.unknown(parts)
         if len(self) + len(new) > self.parts or self.held > self.chars:
             self.clear()
             new, self.held = parts, 0
         # A full stop or comma after a letter is a token of its own: such parts are put together from the rest.
         ended = [p for p in new if p[-1:] in ENDINGS and p[-2:-1].isalpha()]
-        new = (new.difference(ended) | {p[:-1] for p in ended}).difference(self)
+        new = self.unknown(new.difference(ended) | {p[:-1] for p in ended})
         together = [p for p in new if MARK not in p]
         for at in range(0, len(together), TOGETHER):
             some = together[at : at + TOGETHER]
