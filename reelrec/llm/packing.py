@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.llm.stored import stored
-from reelrec.llm.tokens import MARK, PartCache, tokenizer_path
+from reelrec.llm.tokens import MARK, part_cache, tokenizer_path
 
 CAPACITY = 2048
 END = 0
@@ -72,11 +72,15 @@ def _parts(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
+def _as_bytes(part: str, ids: np.ndarray) -> bytes:
+    return ids.tobytes()
+
+
 def _packed(path: str, capacity: int):
     fields = ["id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = PartCache(path, lambda _, ids: ids.tobytes(), f" {MARK} ")
+        encode = part_cache(path, _as_bytes, f" {MARK} ")
         size, next_bin = 4 * capacity, _numbered(0)
         ids, rows = [], []
 

@@ -12,15 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrec.llm.tokens import MARK, PartCache, tokenizer_path
+from reelrec.llm.tokens import MARK, part_cache, tokenizer_path
 
 CHUNK = 1 << 16
 OVERLAP = 1 << 9
 LIMIT = 512
+#: Stands for the count of a part that is empty or ends in white space, as such a part does not end at a boundary.
+UNSAFE = -(1 << 50)
 
 
 def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
@@ -50,11 +53,13 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVE
             wide *= 2
 
 
+def _own_count(part: str, ids: np.ndarray) -> int:
+    return UNSAFE if part[-1:].isspace() else len(ids)
+
+
 def _counts(path: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A part that is empty or ends in white space does not end at a boundary: its count is marked as unusable.
-        unsafe = -(1 << 50)
-        known = PartCache(path, lambda part, ids: unsafe if part[-1:].isspace() else len(ids), f" {MARK}")
+        known = part_cache(path, _own_count, f" {MARK}")
         for batch in batches:
             out = []
             for at in range(0, batch.num_rows, 200):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -69,3 +70,9 @@ class PartCache(dict):
         for part in ended:
             self[part] = self[part[:-1]] + self.ends[part[-1]]
         self.held += sum(map(len, new)) + sum(map(len, ended))
+
+
+@lru_cache(maxsize=1)
+def part_cache(path: str, value: Callable[[str, np.ndarray], object], separator: str) -> PartCache:
+    """The ``PartCache`` that all tasks of a Python worker share, one after another; ``value`` is a function of a module."""
+    return PartCache(path, value, separator)
