@@ -8,18 +8,21 @@ helps.  Documents longer than a sequence are cut; all others stay whole.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.llm.stored import stored
-from reelrec.llm.tokens import MARK, part_cache, tokenizer_path
+from reelrec.llm.tokens import MARK, TOGETHER, tokenizer_path
 
 CAPACITY = 2048
 END = 0
@@ -29,6 +32,8 @@ SLACK = 8
 ITEMS = 100_000
 #: Underfull bins that a task merges.
 MERGED = 10_000
+#: Texts that are tokenized together.
+TEXTS = 4_000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,8 +65,8 @@ def _numbered(turn: int) -> int:
     return (turn << 56) | (TaskContext.get().partitionId() << 32)
 
 
-def _parts(text: str) -> list[str]:
-    """Parts of ``text`` that a lower-case vocabulary without white space encodes independently.
+def _spaced(text: str) -> str:
+    """``text`` with spaces between parts that a lower-case vocabulary without white space encodes independently.
 
     Lower case is applied early, so that parts are shared, where that cannot
     change the ids: not beside special tokens, before composition or to a
@@ -69,18 +74,81 @@ def _parts(text: str) -> list[str]:
     """
     if "<|" not in text and "\u03a3" not in text and is_normalized("NFC", text):
         text = text.lower()
-    return text.replace("\n", " ").split(" ")
+    return text.replace("\n", " ")
 
 
-def _as_bytes(part: str, ids: np.ndarray) -> bytes:
-    return ids.tobytes()
+class PartIds:
+    """The ids of text parts, each encoded once while it is remembered, in Arrow arrays instead of an object for each.
+
+    New parts are encoded many at a time with a mark between them, which the
+    vocabulary splits off whatever the parts are.
+    """
+
+    def __init__(self, path: str, parts: int = 1_000_000, chars: int = 32_000_000) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.parts, self.chars = Tokenizer.from_file(path), parts, chars
+        self.mark = self.ids(MARK)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.lists = pa.array([], pa.large_list(pa.uint32()))
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def of(self, parts: pa.Array) -> pa.Array:
+        """The list of ids of each of the distinct ``parts``, none of which holds the mark."""
+        if len(self.known) > self.parts or self.known.nbytes > self.chars:
+            self.forget()
+        places = pc.fill_null(pc.index_in(parts, value_set=self.known), -1).to_numpy().copy()
+        unknown = places < 0
+        new = parts.filter(pa.array(unknown))
+        places[unknown] = len(self.known) + np.arange(len(new))
+        if len(new):
+            texts = new.to_pylist()
+            ids = np.concatenate([self.ids(f" {MARK} ".join([*texts[at : at + TOGETHER], ""])) for at in range(0, len(texts), TOGETHER)])
+            # A mark is one or more ids, the last of which occurs nowhere else.
+            ends = np.flatnonzero(ids == self.mark[-1]) + 1
+            own = np.ones(len(ids), bool)
+            for back in range(1, len(self.mark) + 1):
+                own[ends - back] = False
+            offsets = np.append(0, ends - len(self.mark) * np.arange(1, len(ends) + 1))
+            self.known = pa.concat_arrays([self.known, new])
+            self.lists = pa.concat_arrays([self.lists, pa.LargeListArray.from_arrays(pa.array(offsets), pa.array(ids[own]))])
+        return self.lists.take(pa.array(places))
+
+
+@lru_cache(maxsize=1)
+def _part_ids(path: str) -> PartIds:
+    """What all tasks of a Python worker share, one after another."""
+    return PartIds(path)
+
+
+def _encoded(texts: list[str], encode: PartIds) -> Iterator[bytes]:
+    """The ids of each text, from those of its parts."""
+    marked = [MARK in t for t in texts]
+    parts = pc.split_pattern(pa.array(["" if m else _spaced(t) for t, m in zip(texts, marked)], pa.large_string()), " ")
+    places = parts.flatten().dictionary_encode()
+    # A full stop or comma after a letter is a token of its own.
+    ended = pc.match_substring_regex(places.dictionary, r"\pL[.,]$")
+    stems = pc.if_else(ended, pc.utf8_slice_codeunits(places.dictionary, 0, -1), places.dictionary)
+    endings = pc.if_else(ended, pc.utf8_slice_codeunits(places.dictionary, -1), "")
+    both = pa.concat_arrays([stems, endings]).dictionary_encode()
+    halves = encode.of(both.dictionary).take(pa.array(both.indices.to_numpy().reshape(2, -1).T.ravel()))
+    lists = pa.LargeListArray.from_arrays(pa.array(halves.offsets.to_numpy()[::2]), halves.values).take(places.indices)
+    ids, starts = lists.values.to_numpy(), lists.offsets.to_numpy()[parts.offsets.to_numpy()].tolist()
+    for text, alone, start, end in zip(texts, marked, starts, starts[1:]):
+        yield (encode.ids(text) if alone else ids[start:end]).tobytes()
 
 
 def _packed(path: str, capacity: int):
     fields = ["id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = part_cache(path, _as_bytes, f" {MARK} ")
+        encode = _part_ids(path)
         size, next_bin = 4 * capacity, _numbered(0)
         ids, rows = [], []
 
@@ -96,11 +164,10 @@ def _packed(path: str, capacity: int):
         seen = 0
         for batch in batches:
             ids.append(batch.column(0))
-            for at in range(0, batch.num_rows, 200):
-                texts = [_parts(t or "") for t in batch.column(1).slice(at, 200).to_pylist()]
-                encode.learn(set().union(*texts))
-                for doc, parts in enumerate(texts, seen + at):
-                    data = b"".join(map(encode.__getitem__, parts)) + END.to_bytes(4, "little")
+            for at in range(0, batch.num_rows, TEXTS):
+                texts = [t or "" for t in batch.column(1).slice(at, TEXTS).to_pylist()]
+                for doc, data in enumerate(_encoded(texts, encode), seen + at):
+                    data += END.to_bytes(4, "little")
                     for piece, start in enumerate(range(0, len(data), size)):
                         own = data[start : start + size]
                         rows.append((doc, piece, start // 4, len(own) // 4, crc32(own)))
