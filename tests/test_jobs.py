@@ -95,3 +95,13 @@ def test_jobs_without_top_k_requests(spark, scratch):
     assert serving.serve_top_k_requests(spark, scratch).count() == 0
     log = serving.answer_request_log(spark, scratch)
     assert log.count() == requests.where("kind <> 'top'").count()
+
+
+def test_request_log_answers_each_history_request(spark):
+    answers = {r.request_id: r for r in serving.answer_request_log(spark, D).where("kind = 'user_ratings'").collect()}
+    histories = {r.user_id: r.json for r in serving.rating_history_json(spark, D).collect()}
+    requests = serving.validate_api_requests(spark, D).where("kind = 'user_ratings'").collect()
+    assert len(answers) == len(requests) and histories
+    for r in requests:
+        want = ("ok", histories.get(r.user_id, "[]")) if r.is_valid else ("invalid", None)
+        assert (answers[r.request_id].status, answers[r.request_id].response) == want

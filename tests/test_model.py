@@ -113,9 +113,23 @@ def test_refit_with_submissions_beats_mean(spark):
     assert abs(metrics.rmse - summary.rmse) < 1e-9
 
 
-def test_merge_buckets():
-    from reelrec.operators.recommend import merge_buckets
-
-    assert merge_buckets([(8, 10), (16, 10), (1024, 5)], budget=1000) == {8: 16, 16: 16, 1024: 1024}
-    assert merge_buckets([(8, 1000), (16, 10)], budget=1000) == {8: 8, 16: 16}
-    assert merge_buckets([], budget=10) == {}
+def test_requests_of_one_user_are_spread(spark):
+    model = startup.served_model(spark, D)
+    movies = spark.range(1, 2000).select(F.col("id").alias("movie_id"), F.lit("t").alias("title"), F.lit("g").alias("genres"))
+    user = model.userFactors.first().id
+    requests = spark.range(400).select(F.col("id").alias("request_id"), F.lit(user).cast("bigint").alias("user_id"), (F.col("id") % 20 + 1).alias("k"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = top_k_for_requests(model, requests, movies).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({r.task for r in got}) > 1
+    lists = {}
+    for r in sorted(got, key=lambda r: (r.request_id, r["rank"])):
+        lists.setdefault(r.request_id, []).append((r["rank"], r.movie_id, r.score))
+    longest = lists[19]
+    assert all(own == longest[: len(own)] for own in lists.values())
