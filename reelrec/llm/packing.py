@@ -32,8 +32,8 @@ SLACK = 8
 ITEMS = 100_000
 #: Underfull bins that a task merges.
 MERGED = 10_000
-#: Texts that are tokenized together.
-TEXTS = 4_000
+#: Texts are tokenized together up to this many bytes; a longer one alone.
+TOGETHER_BYTES = 4 << 20
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +127,16 @@ def _part_ids(path: str) -> PartIds:
     return PartIds(path)
 
 
+def text_groups(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, in runs of at most ``TOGETHER_BYTES`` or of one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = before = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(ends, before + TOGETHER_BYTES, "right")))
+        yield texts.slice(at, end - at)
+        at, before = end, int(ends[end - 1])
+
+
 def _encoded(texts: list[str], encode: PartIds) -> Iterator[bytes]:
     """The ids of each text, from those of its parts."""
     marked = [MARK in t for t in texts]
@@ -164,14 +174,14 @@ def _packed(path: str, capacity: int):
         seen = 0
         for batch in batches:
             ids.append(batch.column(0))
-            for at in range(0, batch.num_rows, TEXTS):
-                texts = [t or "" for t in batch.column(1).slice(at, TEXTS).to_pylist()]
-                for doc, data in enumerate(_encoded(texts, encode), seen + at):
+            for group in text_groups(batch.column(1)):
+                texts = [t or "" for t in group.to_pylist()]
+                for doc, data in enumerate(_encoded(texts, encode), seen):
                     data += END.to_bytes(4, "little")
                     for piece, start in enumerate(range(0, len(data), size)):
                         own = data[start : start + size]
                         rows.append((doc, piece, start // 4, len(own) // 4, crc32(own)))
-            seen += batch.num_rows
+                seen += len(texts)
             if len(rows) >= ITEMS:
                 yield flush()
                 ids, rows, seen = [], [], 0

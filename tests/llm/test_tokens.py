@@ -48,3 +48,15 @@ def test_packing_is_gapless_and_exact(spark, words, word_tokenizer):
     total = sum(length for own in places.values() for _, length in own)
     assert len(places) <= -(-total // 2048) + 1
     assert pack_documents(rows.limit(0), "id", "text", word_tokenizer).count() == 0
+
+
+def test_texts_are_grouped_by_their_bytes(monkeypatch):
+    import pyarrow as pa
+
+    from reelrec.llm import packing
+
+    monkeypatch.setattr(packing, "TOGETHER_BYTES", 10)
+    texts = pa.array(["a" * 4, None, "b" * 6, "c", "d" * 50, "", "é" * 5, "e"])
+    groups = [g.to_pylist() for g in packing.text_groups(texts)]
+    assert groups == [["a" * 4, None, "b" * 6], ["c"], ["d" * 50], ["", "é" * 5], ["e"]]
+    assert list(packing.text_groups(texts.slice(0, 0))) == []
