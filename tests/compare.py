@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime, timezone
 
 import duckdb
 
@@ -30,8 +31,13 @@ def _norm(v, digits: int):
     return v
 
 
+def _in_utc(v):
+    # Spark collects timestamps in the local time of the Python process.
+    return v.astimezone(timezone.utc).replace(tzinfo=None) if isinstance(v, datetime) else v
+
+
 def rows_of_spark(df, columns):
-    return [tuple(_norm(r[c], 6) for c in columns) for r in df.select(*columns).collect()]
+    return [tuple(_norm(_in_utc(r[c]), 6) for c in columns) for r in df.select(*columns).collect()]
 
 
 def rows_of_sql(con, sql: str, columns):
