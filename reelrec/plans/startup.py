@@ -10,7 +10,7 @@ saved model and reads only the split partition it needs.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.functions.trainable import in_id_range
@@ -72,6 +72,22 @@ def split_summary(ratings: DataFrame, split: DataFrame) -> dict:
     return {"max_user_id": int(m), **sides.asDict()}
 
 
+def refit_summary(ratings: DataFrame, seed: int = SERVED_SPLIT_SEED) -> Row:
+    """Counts, highest user id and training mean of keyed ``ratings`` and their split, in one scan.
+
+    ``n_ratings`` counts every row; ``n_train`` and ``n_test`` the trainable ones of each side.
+    """
+    sides = split_ratings(classify_ratings(ratings), TRAIN_SHARE, seed)
+    train, test = F.col("is_trainable") & F.col("is_train"), F.col("is_trainable") & ~F.col("is_train")
+    return sides.agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.coalesce(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id"))), F.lit(0)).alias("max_user_id"),
+        F.count(F.when(train, 1)).alias("n_train"),
+        F.count(F.when(test, 1)).alias("n_test"),
+        F.avg(F.when(train, F.col("rating"))).alias("train_mean"),
+    ).first()
+
+
 def evaluate_split(model: ALSModel, split: DataFrame, train_mean: float | None) -> DataFrame:
     """Holdout metrics of ``model`` over the test side of ``split``."""
     scored = score_pairs(model, split.where(~F.col("is_train")), keep_cold=True)

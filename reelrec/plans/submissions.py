@@ -15,7 +15,6 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrec.functions.trainable import in_id_range
 from reelrec.operators import catalog
 from reelrec.operators.model import DRAFT_PARAMS, SERVED_PARAMS, AlsParams
 from reelrec.operators.recommend import top_k_for_users
@@ -24,7 +23,7 @@ from reelrec.operators.users import assign_user_ids as assign_ids
 from reelrec.operators.users import flag_ids_above_running_max, max_user_id_value
 from reelrec.operators.users import flag_known_users as flag_users
 from reelrec.plans.common import inputs_dir, materialize, one_row, stored_model
-from reelrec.plans.startup import evaluate_split, split_of
+from reelrec.plans.startup import evaluate_split, refit_summary, split_of
 from reelrec.sources import ingest
 from reelrec.sources.tables import read_keyed_ratings, read_table
 
@@ -204,20 +203,12 @@ def refit(
     model = stored_model(spark, f"{path}/model", lambda: split.where(F.col("is_train")), params)
 
     def measure() -> DataFrame:
-        totals = rows.agg(
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.coalesce(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id"))), F.lit(0)).alias("max_user_id"),
-        ).first()
-        sides = split.agg(
-            F.count(F.when(F.col("is_train"), 1)).alias("n_train"),
-            F.count(F.when(~F.col("is_train"), 1)).alias("n_test"),
-            F.avg(F.when(F.col("is_train"), F.col("rating"))).alias("train_mean"),
-        ).first()
-        rmse = evaluate_split(model, split, sides["train_mean"]).first()["rmse"] if evaluate else None
+        found = refit_summary(rows, seed)
+        rmse = evaluate_split(model, split, found["train_mean"]).first()["rmse"] if evaluate else None
         return one_row(
             spark,
             "n_ratings bigint, n_trainable bigint, max_user_id bigint, n_train bigint, n_test bigint, rmse double",
-            (totals["n_ratings"], sides["n_train"] + sides["n_test"], totals["max_user_id"], sides["n_train"], sides["n_test"], rmse),
+            (found["n_ratings"], found["n_train"] + found["n_test"], found["max_user_id"], found["n_train"], found["n_test"], rmse),
         )
 
     return model, materialize(spark, f"{path}/metrics", measure)

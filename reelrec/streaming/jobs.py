@@ -19,7 +19,7 @@ from reelrec.operators.requests import validate_requests
 from reelrec.operators.users import assign_user_ids, max_user_id_value
 from reelrec.plans.common import stored_model
 from reelrec.plans.serving import answer_predictions, answer_top_k
-from reelrec.plans.startup import evaluate_split, served_model, split_of, startup_train_and_evaluate
+from reelrec.plans.startup import evaluate_split, refit_summary, served_model, split_of, startup_train_and_evaluate
 from reelrec.session import job_dir
 from reelrec.sources import ingest
 from reelrec.sources.tables import keyed_ratings, read_keyed_ratings, read_table
@@ -190,13 +190,9 @@ def _refit_state(session, base: str, batch_id: int, rows: DataFrame) -> None:
     """Split all stored rows (a projection over the stored files), refit, evaluate, and write the batch's model and state row."""
     split = split_of(rows)
     model = stored_model(session, f"{base}/models/batch_id={batch_id}", lambda: split.where("is_train"), SERVED_PARAMS)
-    train_mean = split.where("is_train").agg(F.avg("rating")).first()[0]
-    rmse = evaluate_split(model, split, train_mean).first()["rmse"]
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.max(F.when(in_id_range(F.col("user_id")), F.col("user_id"))), F.lit(0)).alias("m"),
-    ).first()
-    state = session.createDataFrame([(totals["n"], totals["m"], rmse)], STATE_COLS)
+    found = refit_summary(rows)
+    rmse = evaluate_split(model, split, found["train_mean"]).first()["rmse"]
+    state = session.createDataFrame([(found["n_ratings"], found["max_user_id"], rmse)], STATE_COLS)
     write_batch(state, f"{base}/state", batch_id)
 
 
