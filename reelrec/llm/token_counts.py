@@ -43,12 +43,13 @@ def count_in_chunks(tokenizer, text: str, chunk: int = CHUNK, overlap: int = OVE
             following = {a + after for a, _ in tokenizer.encode(text[after : end + wide], add_special_tokens=False).offsets}
             # The middle of the overlap: neither chunk's cut end is near.
             safe = [
-                i
-                for i, a in enumerate(own)
+                a
+                for a in own
                 if after < (p := start + a) < end - wide // 4 and p in following and text[p].isspace() and not text[p - 1].isspace()
             ]
             if safe:
-                total, start = total + safe[-1], start + own[safe[-1]]
+                # A character of several bytes may be several tokens with one start: the next chunk takes them all.
+                total, start = total + own.index(safe[-1]), start + safe[-1]
                 break
             wide *= 2
 

@@ -24,6 +24,13 @@ def test_chunks_align_or_widen(words, byte_tokenizer):
         assert count_in_chunks(whole, text, 1000, 40) == len(whole.encode(text, add_special_tokens=False))
 
 
+def test_chunks_meet_at_spaces_of_several_tokens(words, byte_tokenizer):
+    whole = Tokenizer.from_file(byte_tokenizer)
+    for space in "\u3000\u202f\u2009\u2028":
+        text = words(4000, 6).replace(" ", space)
+        assert count_in_chunks(whole, text, 1000, 40) == len(whole.encode(text, add_special_tokens=False))
+
+
 def test_best_fit_fills_bins():
     bins, offsets, fills = best_fit(np.array([6, 4, 5, 5, 3]), 10)
     assert sorted(fills) == [3, 10, 10] and bins[0] == bins[1] and offsets[1] == 6
