@@ -1,10 +1,11 @@
 """A mix of documents that meets target weights for their sources.
 
 A document may belong to several sources.  Documents are summed by the set of
-sources they belong to; a minimum-cost flow sends the words of each set to the
-quotas of its sources, where every further repetition of a set costs more than
-the one before; a seeded order then selects the documents of each set.  Only the
-sums per set reach the driver.
+sources they belong to.  A source that shares no document with others fills its
+quota from its own set.  For the others, a minimum-cost flow sends the words of
+each set to the quotas of its sources, where every further repetition of a set
+costs more than the one before.  A seeded order then selects the documents of
+each set.  Only the sums of sets with shared sources reach the driver.
 """
 
 from __future__ import annotations
@@ -16,25 +17,24 @@ from pyspark.sql import functions as F
 
 from reelrec.llm.stored import stored
 
-MAX_SETS = 10_000
 REPEATS = 2
 SHARE = 1.5
 WEIGHTS = (3, 1, 2)
 SEED = 17
 
 
-def targets(sizes: list[float], weights: list[float], total: float, repeats: int = REPEATS) -> list[float]:
-    """``total`` split by weight; no source gets more than ``repeats`` times its size, the others share the excess."""
-    out, open_ = [0.0] * len(sizes), set(range(len(sizes)))
-    while open_:
-        share = max(0.0, total - sum(out[i] for i in range(len(sizes)) if i not in open_)) / sum(weights[i] for i in open_)
-        full = {i for i in open_ if share * weights[i] > repeats * sizes[i]}
-        for i in full or open_:
-            out[i] = float(repeats * sizes[i] if full else share * weights[i])
-        if not full:
-            break
-        open_ -= full
-    return out
+def with_targets(sources: DataFrame, total: float, repeats: int = REPEATS) -> DataFrame:
+    """``target`` for rows with ``source_size`` and ``weight``: ``total`` split by weight.
+
+    No source gets more than ``repeats`` times its size; the others share the excess.
+    """
+    most, level, full = F.col("source_size") * repeats, 0.0, -1
+    while True:
+        over = F.lit(level) * F.col("weight") > most
+        r = sources.agg(F.count_if(over).alias("full"), F.sum(F.when(over, most)).alias("held"), F.sum(F.when(~over, F.col("weight"))).alias("open")).first()
+        if r["full"] <= full or not r["open"]:
+            return sources.withColumn("target", F.least(most.cast("double"), F.lit(level) * F.col("weight")))
+        level, full = max(0.0, total - (r["held"] or 0)) / r["open"], r["full"]
 
 
 def route(capacity: list[int], member_of: list[list[int]], quotas: list[int], repeats: int = REPEATS) -> list[int]:
@@ -49,6 +49,7 @@ def route(capacity: list[int], member_of: list[list[int]], quotas: list[int], re
     for p, m in enumerate(member_of):
         for s in m:
             users[s].append(p)
+    closed: set[tuple[str, int]] = set()  # nothing reached from here has room, and so it stays
     for use in range(1, repeats + 1):
         for start in range(len(capacity)):
             while taken[start] < use * capacity[start]:
@@ -61,10 +62,11 @@ def route(capacity: list[int], member_of: list[list[int]], quotas: list[int], re
                         break
                     near = [("source", s) for s in member_of[i]] if kind == "set" else [("set", p) for p in users[i] if sent[p][i] > 0]
                     for x in near:
-                        if x not in came:
+                        if x not in came and x not in closed:
                             came[x] = at
                             queue.append(x)
                 if end is None:
+                    closed.update(came)
                     break
                 path = [end]
                 while came[path[-1]] is not None:
@@ -95,7 +97,7 @@ def mix_documents(docs: DataFrame, id_col: str, text_col: str, sources_col: str,
     row and ``(source, source_size, target)``.  ``taken`` counts repeated words;
     it is at most ``repeats`` times the size.  One document per set of sources
     may be taken in part.  A document without words or sources gives none.
-    Reruns select the same documents.  Up to ``MAX_SETS`` sets are allowed.
+    Reruns select the same documents.
     """
     spark = docs.sparkSession
     sized = stored(
@@ -103,15 +105,30 @@ def mix_documents(docs: DataFrame, id_col: str, text_col: str, sources_col: str,
         .withColumns({"set": F.to_json("sources"), "order": F.xxhash64(F.lit(seed), "id")}),
         "sizes",
     )
-    sets = sized.groupBy("set").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")).orderBy("set").limit(MAX_SETS + 1).collect()
-    if len(sets) > MAX_SETS:
-        raise ValueError(f"documents belong to more than {MAX_SETS} different sets of sources")
-    names = sorted({s for r in sets for s in r["sources"]}, key=lambda s: (s is None, s or ""))
-    member_of = [[names.index(s) for s in r["sources"]] for r in sets]
-    sizes = [sum(r["size"] for r, m in zip(sets, member_of) if i in m) for i in range(len(names))]
-    goals = targets(sizes, [weights[i % len(weights)] for i in range(len(names))], share * sum(r["size"] for r in sets), repeats) if names else []
-    taken = route([r["size"] for r in sets], member_of, [round(g) for g in goals], repeats)
-    plan = spark.createDataFrame([(r["set"], *divmod(t, max(1, r["size"]))) for r, t in zip(sets, taken)], "own_set string, whole long, rest long")
+    sets = stored(sized.groupBy("set").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "sets")
+    members = sets.select("set", "size", (F.size("sources") > 1).alias("shared"), F.explode("sources").alias("source"))
+    sums = members.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("shared").alias("shares"))
+    # These ids count up within each partition of the order, and hold its number above 33 bits.
+    ordered = stored(sums.orderBy(F.col("source").isNull(), "source").withColumn("place", F.monotonically_increasing_id()), "sources")
+    counts = sorted(ordered.groupBy(F.shiftright("place", 33).alias("part")).count().collect())
+    offsets = spark.createDataFrame([(part, sum(n for _, n in counts[:i])) for i, (part, _) in enumerate(counts)], "part long, offset long")
+    number = F.col("offset") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (number % len(weights) + 1).cast("int"))
+    weighed = ordered.join(F.broadcast(offsets), F.shiftright("place", 33) == F.col("part")).select("source", "source_size", "shares", number.alias("number"), weight.alias("weight"))
+    total = share * (sets.agg(F.sum("size")).first()[0] or 0)
+    goals = stored(with_targets(weighed, total, repeats).withColumn("quota", F.rint("target").cast("long")), "targets")
+
+    quotas = members.select("set", "size", F.col("source").alias("member")).join(goals, F.col("member").eqNullSafe(F.col("source")))
+    tied = quotas.where("shares").groupBy("set").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("number", "quota"))).alias("to")).orderBy("set").collect()
+    quota_of = dict(sorted({(n, q) for r in tied for n, q in r["to"]}))
+    index = {n: i for i, n in enumerate(quota_of)}
+    taken = route([r["size"] for r in tied], [[index[n] for n, _ in r["to"]] for r in tied], list(quota_of.values()), repeats)
+    routed = spark.createDataFrame([(r["set"], r["size"], t) for r, t in zip(tied, taken)], "set string, size long, words long")
+    plan = stored(
+        quotas.where("not shares").select("set", "size", F.col("quota").alias("words")).unionByName(routed)
+        .selectExpr("set as own_set", "words div greatest(size, 1) as whole", "words % greatest(size, 1) as rest"),
+        "plan",
+    )
 
     # The documents of a set come in a seeded order; a histogram of it finds where the rest of the quota ends.
     bucket = F.shiftrightunsigned("order", 52)
@@ -119,25 +136,25 @@ def mix_documents(docs: DataFrame, id_col: str, text_col: str, sources_col: str,
     cuts = (
         sized.groupBy("set", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
         .withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-        .join(F.broadcast(plan), F.col("set") == F.col("own_set"))
+        .join(plan, F.col("set") == F.col("own_set"))
         .where("before <= rest and rest < before + words")
         .select(F.col("set").alias("cut_set"), F.col("bucket").alias("cut"), "before")
     )
     placed = (
-        sized.join(F.broadcast(plan), F.col("set") == F.col("own_set"))
-        .join(F.broadcast(stored(cuts, "cuts")), F.col("set") == F.col("cut_set"), "left")
+        sized.join(plan, F.col("set") == F.col("own_set"), "left")
+        .join(stored(cuts, "cuts"), F.col("set") == F.col("cut_set"), "left")
         .withColumn("bucket", bucket)
     )
     earlier = Window.partitionBy("set").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
     at_cut = placed.where("bucket = cut").withColumn("room", F.col("rest") - F.col("before") - F.coalesce(F.sum("size").over(earlier), F.lit(0)))
     others = placed.where("cut is null or bucket <> cut").withColumn("room", F.when(F.col("bucket") < F.col("cut"), F.col("size")).otherwise(F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("room", "size"))
-    chosen = others.unionByName(at_cut).select("id", "sources", "size", (F.col("whole") * F.col("size") + extra).alias("taken"))
-    return chosen, spark.createDataFrame(list(zip(names, map(int, sizes), goals)), "source string, source_size long, target double")
+    chosen = others.unionByName(at_cut).select("id", "sources", "size", (F.coalesce("whole", F.lit(0)) * F.col("size") + extra).alias("taken"))
+    return chosen, goals.select("source", "source_size", "target")
 
 
 def mix_stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes of every stored document, with its source's size and target."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").withColumn("sources", F.array("source"))
     chosen, goals = mix_documents(docs, "doc_id", "text", "sources")
-    return chosen.join(F.broadcast(goals), F.element_at("sources", 1).eqNullSafe(F.col("source"))).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
+    return chosen.join(goals, F.element_at("sources", 1).eqNullSafe(F.col("source"))).select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")

@@ -1,9 +1,13 @@
 import pytest
 
-from reelrec.llm.mixing import mix_documents, route, targets
+from reelrec.llm.mixing import mix_documents, route, with_targets
 
 
-def test_targets_stop_at_the_cap():
+def test_targets_stop_at_the_cap(spark):
+    def targets(sizes, weights, total):
+        rows = [(i, s, float(w)) for i, (s, w) in enumerate(zip(sizes, weights))]
+        return [r.target for r in with_targets(spark.createDataFrame(rows, "i long, source_size long, weight double"), total).orderBy("i").collect()]
+
     assert targets([100, 100], [3, 1], 200) == [150, 50]
     assert targets([10, 100, 100], [3, 1, 2], 210) == pytest.approx([20, 190 / 3, 380 / 3])
     assert targets([10, 10], [1, 1], 100) == [20, 20]
@@ -30,3 +34,18 @@ def test_mix_meets_targets_and_repeats(spark):
     again, _ = mix_documents(docs.repartition(5), "id", "text", "sources")
     assert {r.id: (r.size, r.taken) for r in again.collect()} == first
     assert mix_documents(docs.limit(0), "id", "text", "sources")[0].count() == 0
+
+
+def test_every_document_may_have_its_own_source(spark):
+    # Made-up site names; two words each, so that weights of 3, 1 and 2 give 4 (the most), 5/3 and 10/3 words.
+    docs = spark.range(10_200).selectExpr("id", "'a b' as text", "array(format_string('site%05d.example', id)) as sources")
+    chosen, goals = mix_documents(docs, "id", "text", "sources")
+    assert {(r.id % 3, r.taken) for r in chosen.collect()} == {(0, 4), (1, 2), (2, 3)}
+    assert goals.count() == 10_200
+
+
+def test_shared_documents_leave_other_sources_alone(spark):
+    rows = [(1, "w " * 50, ["a"]), (2, "w " * 50, ["b", "a"]), (3, "w " * 80, ["c"]), (4, "w " * 9, [])]
+    chosen, goals = mix_documents(spark.createDataFrame(rows, "id long, text string, sources array<string>"), "id", "text", "sources", (1, 1, 1), 150 / 189)
+    assert [tuple(r) for r in goals.orderBy("source").collect()] == [("a", 100, 50), ("b", 50, 50), ("c", 80, 50)]
+    assert {r.id: r.taken for r in chosen.collect()} == {1: 50, 2: 50, 3: 50, 4: 0}
