@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, BinaryType
 from reelrec.llm.stored import new_folder, stored
 
 VERSION = "WARC/1.1\r\n"
-SEGMENT_BYTES = 1 << 20
+#: Well below the length of ordinary long pages.
+SEGMENT_BYTES = 1 << 14
 CHUNK_BYTES = 1 << 16
 #: Payloads of at least this many bytes are stored once and revisited afterwards.
 REVISIT_BYTES = 100

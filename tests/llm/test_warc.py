@@ -1,7 +1,7 @@
 import gzip
 import os
 
-from reelrec.llm.warc import VERSION, archive_pages, chunked, read_archive, segments, unchunked, write_archive
+from reelrec.llm.warc import SEGMENT_BYTES, VERSION, archive_pages, chunked, read_archive, segments, unchunked, write_archive
 
 
 def test_framing_round_trips():
@@ -27,7 +27,7 @@ def test_pages_come_back(spark, scratch):
 
 
 def test_missing_segment_gives_no_payload(spark, scratch):
-    write_archive(spark.createDataFrame([(1, "z" * 2_500_000)], "id long, html string").coalesce(1), f"{scratch}/a", "id", "html")
+    write_archive(spark.createDataFrame([(1, "z" * (SEGMENT_BYTES * 5 // 2))], "id long, html string").coalesce(1), f"{scratch}/a", "id", "html")
     (name,) = [n for n in os.listdir(f"{scratch}/a") if n.endswith(".gz")]
     with gzip.open(f"{scratch}/a/{name}") as f:
         records = f.read().split(VERSION.encode())[1:]
@@ -36,3 +36,11 @@ def test_missing_segment_gives_no_payload(spark, scratch):
     with open(f"{scratch}/b/cut.warc", "wb") as f:
         f.write(VERSION.encode() + VERSION.encode().join([records[0], records[2]]))
     assert [r.payload for r in read_archive(spark, f"{scratch}/b").collect()] == [None]
+
+
+def test_ordinary_long_pages_are_segmented(spark, scratch):
+    page = "<p>a long page</p>" * 3000
+    write_archive(spark.createDataFrame([(1, page), (2, "short")], "id long, html string"), f"{scratch}/a", "id", "html")
+    kinds = spark.read.text(f"{scratch}/a").where("value like 'WARC-Type: %'").groupBy("value").count().collect()
+    assert {r.value.strip(): r["count"] for r in kinds} == {"WARC-Type: response": 2, "WARC-Type: continuation": 3}
+    assert sorted(len(r.payload) for r in read_archive(spark, f"{scratch}/a").collect()) == [5, len(page)]
