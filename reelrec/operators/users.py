@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +61,25 @@ def flag_known_users(users: DataFrame, ratings: DataFrame, max_id: int) -> DataF
 
 
 def _ordered_buckets(posts: DataFrame, order: list[str], n_buckets: int) -> DataFrame:
-    """Tag each row with the number of its bucket; buckets are ordered by arrival time.
+    """Tag each row with the number of its bucket; buckets are ordered by ``order``, a time and a number.
 
-    The bounds are computed once and then are constants, so every use of the
-    result sees the same buckets.
+    Bounds are quantiles of the time.  A time that fills more than a bucket is
+    cut further at quantiles of its rows' numbers; there are fewer than
+    ``2 * n_buckets`` bounds.  They are computed once and then are constants, so
+    every use of the result sees the same buckets.
     """
-    at = F.unix_micros(F.col(order[0]).cast("timestamp"))
+    at, number = F.unix_micros(F.col(order[0]).cast("timestamp")), F.col(order[1])
     shares = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = posts.agg(F.percentile_approx(at, shares, 10_000)).first()[0] if shares else None
-    earlier = [F.when(at > b, 1).otherwise(0) for b in sorted(set(bounds or []))]
-    return posts.withColumn("__b", sum(earlier, F.lit(0)))
+    times = Counter((posts.agg(F.percentile_approx(at, shares, 10_000)).first()[0] if shares else None) or [])
+    later = [at > t for t in sorted(times)]
+    full = [t for t, n in times.items() if n > 1]
+    if full:
+        cuts = posts.where(at.isin(full)).groupBy(at.alias("at")).agg(F.percentile_approx(number, shares, 10_000).alias("numbers"))
+        for t, numbers in cuts.collect():
+            pieces = times[t]
+            inner = {numbers[i * n_buckets // pieces - 1] for i in range(1, pieces)} if numbers else set()
+            later += [at >= t, *((at > t) | ((at == t) & (number > x)) for x in sorted(inner))]
+    return posts.withColumn("__b", sum((F.when(c, 1).otherwise(0) for c in later), F.lit(0)))
 
 
 def assign_user_ids(posts: DataFrame, start_max: int, n_buckets: int = 8) -> DataFrame:
@@ -82,9 +93,8 @@ def assign_user_ids(posts: DataFrame, start_max: int, n_buckets: int = 8) -> Dat
     of null ids, ``m`` after a post equals
     ``n + max(start_max, running max of (id - n))``, and both running terms
     combine across ordered buckets by prefix offsets.  Rows are therefore
-    put in ``n_buckets`` buckets by arrival time, the windows run per
-    bucket in parallel, and a per-bucket summary of at most ``n_buckets`` rows
-    supplies each bucket's starting point.  No step holds all posts in one task.
+    put in about ``n_buckets`` buckets by arrival, the windows run per bucket
+    in parallel, and a summary of at most ``2 * n_buckets`` rows supplies each bucket's starting point.  No step holds all posts in one task.
 
     Returns ``post_id, requested_id, user_id, is_new, m_after``.
     """

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from reelrec.operators.users import assign_user_ids, flag_ids_above_running_max
+from reelrec.operators.users import _ordered_buckets, assign_user_ids, flag_ids_above_running_max
 
 
 def sequential(ids, m):
@@ -53,3 +53,17 @@ def test_running_max_flags(spark):
         m = max(m, i)
     got = flag_ids_above_running_max(_posts(spark, ids), 100, 8).orderBy("post_id").collect()
     assert [r.is_new for r in got] == want
+
+
+def test_posts_of_one_time_are_spread(spark):
+    rnd = random.Random(11)
+    ids = [None if rnd.random() < 0.3 else rnd.randint(0, 400) for _ in range(2400)]
+    base = datetime(2020, 1, 1)
+    rows = [(n, i, base + timedelta(seconds=n if n < 800 else 800 if n < 1600 else n)) for n, i in enumerate(ids)]
+    rnd.shuffle(rows)
+    posts = spark.createDataFrame(rows, "post_id bigint, user_id bigint, posted_at timestamp")
+    sizes = [r["count"] for r in _ordered_buckets(posts, ["posted_at", "post_id"], 12).groupBy("__b").count().collect()]
+    assert max(sizes) <= 2 * 2400 // 12 and len(sizes) <= 24
+    want, _ = sequential(ids, 150)
+    got = assign_user_ids(posts, 150, 12).orderBy("post_id").collect()
+    assert [(r.user_id, r.is_new) for r in got] == want
