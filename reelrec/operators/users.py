@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrec.functions.buckets import bounds_below
 from reelrec.functions.trainable import in_id_range, quarantine_reason
 
 
@@ -68,18 +69,18 @@ def _ordered_buckets(posts: DataFrame, order: list[str], n_buckets: int) -> Data
     ``2 * n_buckets`` bounds.  They are computed once and then are constants, so
     every use of the result sees the same buckets.
     """
+    least, most = -(1 << 63), (1 << 63) - 1
     at, number = F.unix_micros(F.col(order[0]).cast("timestamp")), F.col(order[1])
     shares = [i / n_buckets for i in range(1, n_buckets)]
     times = Counter((posts.agg(F.percentile_approx(at, shares, 10_000)).first()[0] if shares else None) or [])
-    later = [at > t for t in sorted(times)]
+    bounds = {(t, most) for t in times}
     full = [t for t, n in times.items() if n > 1]
     if full:
         cuts = posts.where(at.isin(full)).groupBy(at.alias("at")).agg(F.percentile_approx(number, shares, 10_000).alias("numbers"))
         for t, numbers in cuts.collect():
             pieces = times[t]
-            inner = {numbers[i * n_buckets // pieces - 1] for i in range(1, pieces)} if numbers else set()
-            later += [at >= t, *((at > t) | ((at == t) & (number > x)) for x in sorted(inner))]
-    return posts.withColumn("__b", sum((F.when(c, 1).otherwise(0) for c in later), F.lit(0)))
+            bounds |= {(t, least), *((t, numbers[i * n_buckets // pieces - 1]) for i in range(1, pieces) if numbers)}
+    return posts.withColumn("__b", bounds_below(sorted(bounds), at, number))
 
 
 def assign_user_ids(posts: DataFrame, start_max: int, n_buckets: int = 8) -> DataFrame:
