@@ -1,22 +1,23 @@
 """Phrases whose words occur together more often than by chance.
 
-Occurrences are kept as sorted relations, one per phrase length: a block of
-documents holds the positions of its phrases and which phrase stands there.  The
-next length comes from a merge of each block with itself at adjacent positions
-of one piece.  Its phrases are counted over all blocks, and a semi-join with
-the frequent ones thins the relation before it is extended again.  Counts are
-joined back by block, so no task needs the whole set of frequent phrases.
+Occurrences are kept as sorted relations, one per phrase length: each block of
+documents holds the positions of its phrases and a key for the phrase at each.
+The next length comes from a merge of each block with itself at adjacent positions
+of one piece.  Keys are counted over all blocks, and a semi-join with the frequent
+ones thins the relation before it is extended again.  The frequent keys travel as
+a bit table of bounded size.  A key that passes by mistake, or that two phrases
+share, does no harm: what is left is counted once more by its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,29 +31,46 @@ ABSORBED = 100
 UNKNOWN = "und"
 #: A block holds texts of up to this many bytes, or one longer text.
 BLOCK_BYTES = 8 << 20
+#: Largest table of frequent keys, in bits.  A fuller table only lets more phrases pass to the exact count.
+TABLE_BITS = 28
 #: Ends a piece; it cannot be part of a word.
 END = "."
 
 
-def _packed(positions: np.ndarray, codes: np.ndarray) -> bytes:
-    """Sorted positions and the code at each, compressed."""
-    gaps = np.diff(positions, prepend=0)
-    return len(codes).to_bytes(8, "little") + pa.compress(np.concatenate([gaps, codes]).astype("<u4").tobytes(), "zstd", asbytes=True)
+class Relation:
+    """Sorted positions of phrases in a block, the number of the phrase at each, and the phrases' keys."""
 
+    def __init__(self, positions: np.ndarray, codes: np.ndarray, keys: np.ndarray) -> None:
+        self.positions, self.codes, self.keys = positions, codes, keys
 
-def _unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    n = int.from_bytes(data[:8], "little")
-    both = np.frombuffer(pa.decompress(data[8:], 8 * n, "zstd"), "<u4").astype(np.int64)
-    return np.cumsum(both[:n]), both[n:]
+    def packed(self) -> list[bytes]:
+        both = np.concatenate([np.diff(self.positions, prepend=0), self.codes]).astype("<u4")
+        planes = both.view(np.uint8).reshape(-1, 4).T.tobytes()  # high bytes are mostly zero and compress well together
+        return [pa.compress(planes, "zstd", asbytes=True), self.keys.tobytes()]
 
+    @classmethod
+    def unpacked(cls, n: int, data: bytes, keys: bytes) -> Relation:
+        planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(4, -1)
+        both = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+        return cls(np.cumsum(both[:n]), both[n:], np.frombuffer(keys, np.uint64))
 
-def _blocks_of(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    at = before = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
-        yield at, end
-        at, before = end, int(ends[end - 1])
+    def thinned(self, table: np.ndarray) -> Relation:
+        """Only the phrases whose key is in ``table``."""
+        bits = self.keys & np.uint64(8 * len(table) - 1)
+        passes = (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        kept = passes[self.codes]
+        return Relation(self.positions[kept], (np.cumsum(passes) - 1)[self.codes[kept]], self.keys[passes])
+
+    def extended(self) -> Relation:
+        """The phrases that are one word longer: those at adjacent positions, merged."""
+        near, m = np.flatnonzero(np.diff(self.positions) == 1), max(1, len(self.keys))
+        pairs, codes = np.unique(self.codes[near] * m + self.codes[near + 1], return_inverse=True)
+        keys = self.keys[pairs // m] * np.uint64(0x9E3779B97F4A7C15) + self.keys[pairs % m]
+        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        return Relation(self.positions[near], codes, keys ^ (keys >> np.uint64(29)))
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.codes, minlength=len(self.keys))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -65,57 +83,61 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.where(codes == end, -1, codes), found.dictionary
 
 
-def _first_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each block, one row with its relation and one for each different word."""
-    block = TaskContext.get().partitionId() << 32
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, Relation]]:
+    """For each block and language: all words and piece ends in order, the different words, and the relation of single words."""
     for batch in batches:
-        langs, all_texts = batch.column(0), batch.column(1).cast(pa.large_string())
-        for start, end in _blocks_of(all_texts):
-            own, texts = langs.slice(start, end - start), all_texts.slice(start, end - start)
-            codes, size = [], 0
+        langs, texts = batch.column(0), batch.column(1).cast(pa.large_string())
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = before = 0
+        while at < len(texts):
+            end = max(at + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+            own = langs.slice(at, end - at)
             for lang in own.unique():
-                found, words = _words(texts.filter(pc.equal(own, lang)))
-                counts = np.bincount(found[found >= 0], minlength=len(words))
-                some = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array(np.full(len(some), block)), "data": pa.nulls(len(some), pa.binary()), "code": pa.array(some + size),
-                    "lang": pa.array([lang.as_py()] * len(some), pa.string()), "word": words.take(pa.array(some)).cast(pa.string()), "n": pa.array(counts[some]),
-                })
-                codes.append(np.where(found < 0, -1, found + size))
-                size += len(words)
-            codes = np.concatenate(codes)
-            positions = np.flatnonzero(codes >= 0)
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array([block]), "data": pa.array([_packed(positions, codes[positions])], pa.binary()), "code": pa.nulls(1, pa.int64()),
-                "lang": pa.nulls(1, pa.string()), "word": pa.nulls(1, pa.string()), "n": pa.nulls(1, pa.int64()),
-            })
-            block += 1
-
-
-def _next_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of each block, one row with the relation of phrases one word longer and one for each different phrase."""
+                codes, words = _words(texts.slice(at, end - at).filter(pc.equal(own, lang)))
+                seed = crc32(lang.as_py().encode())
+                keys = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
+                positions = np.flatnonzero(codes >= 0)
+                yield lang.as_py(), codes, words, Relation(positions, codes[positions].astype(np.int64), keys)
+            at, before = end, int(ends[end - 1])
+
+
+def _counted(relation: Relation, lang: str | None = None) -> pa.RecordBatch:
+    """``(key, lang, n)`` of all phrases; with ``lang``, also a row without a key for all of them together."""
+    n = relation.counts()
+    some = np.flatnonzero(n)
+    keys, totals = pa.array(relation.keys[some].view(np.int64)), pa.array(n[some])
+    if lang is None:
+        return pa.RecordBatch.from_arrays([keys, pa.nulls(len(some), pa.string()), totals], ["key", "lang", "n"])
+    langs = pa.array([None] * len(some) + [lang], pa.string())
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([keys, pa.nulls(1, pa.int64())]), langs, pa.concat_arrays([totals, pa.array([int(n.sum())])])], ["key", "lang", "n"])
+
+
+def _stored_relation(rows: DataFrame, relations) -> DataFrame:
+    """The relations that ``relations`` makes of batches of ``rows``, written as one row each."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in relations(batches):
+            if len(r.codes):
+                yield pa.RecordBatch.from_arrays([pa.array([len(r.codes)]), *(pa.array([x], pa.binary()) for x in r.packed())], ["n", "data", "keys"])
+
+    return stored(rows.mapInArrow(pack, "n long, data binary, keys binary"), "relation")
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Relation]:
     for batch in batches:
-        for row in range(batch.num_rows):
-            block, data = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
-            frequent = batch.column(2)[row].values
-            code, ids = frequent.field("code").to_numpy(), frequent.field("id").to_numpy()
-            positions, codes = _unpacked(data)
-            place = np.full(max(int(codes.max(initial=0)), int(code.max(initial=0))) + 1, -1)
-            place[code] = np.arange(len(code))
-            own = place[codes]
-            positions, own = positions[own >= 0], own[own >= 0]
-            near = np.flatnonzero(np.diff(positions) == 1)
-            pairs, codes, counts = np.unique(own[near] * len(ids) + own[near + 1], return_inverse=True, return_counts=True)
-            n = len(pairs)
-            yield pa.RecordBatch.from_pydict({
-                "block": pa.array(np.full(n, block)), "data": pa.nulls(n, pa.binary()), "code": pa.array(np.arange(n)),
-                "left": pa.array(ids[pairs // max(len(ids), 1)]), "right": pa.array(ids[pairs % max(len(ids), 1)]), "n": pa.array(counts.astype(np.int64)),
-            })
-            if n:
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([block]), "data": pa.array([_packed(positions[near], codes)], pa.binary()), "code": pa.nulls(1, pa.int64()),
-                    "left": pa.nulls(1, pa.int64()), "right": pa.nulls(1, pa.int64()), "n": pa.nulls(1, pa.int64()),
-                })
+        for n, data, keys in zip(*batch.columns):
+            yield Relation.unpacked(n.as_py(), data.as_py(), keys.as_py())
+
+
+def _bit_table(frequent: DataFrame) -> np.ndarray:
+    """A bit for each ``key`` of ``frequent``, in a table of at most ``2 ** TABLE_BITS`` bits."""
+    bits = min(TABLE_BITS, max(10, (64 * frequent.count()).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
+    # Whole longs reach the driver, so there are at most a 64th as many rows as bits.
+    longs = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[longs["at"].to_numpy(np.int64)] = longs["bits"].to_numpy(np.int64)
+    return table.astype("<i8").view(np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -123,29 +145,36 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
 
     See ``collocations`` for what a word is.
     """
+    sc = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    relation = stored(rows.mapInArrow(_first_relation, "block long, data binary, code long, lang string, word string, n long"), "words")
-    words = relation.where("data is null")
-    totals = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    keys, named = ["lang", "word"], []
+    counted = "key long, lang string, n long"
+    words = stored(rows.mapInArrow(lambda batches: (_counted(r, lang) for lang, _, _, r in _blocks(batches)), counted), "word-counts")
+    totals = stored(words.where("key is null").groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0"), "totals")
+
+    tables, counts, relation = [], words.where("key is not null"), None
     for size in range(1, longest + 1):
-        groups = relation.where("data is null")
-        frequent = stored(groups.groupBy(*keys).agg(F.sum("n").alias("f")).where(F.col("f") >= least).withColumn("id", F.monotonically_increasing_id()), "frequent")
-        if size == 1:
-            names = frequent.select("id", "lang", F.col("word").alias("phrase"), "f")
-        else:
-            last = names.select(F.col("id").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))
-            first = names.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("first"))
-            names = stored(frequent.join(first, "left").join(last, "right").select("id", "lang", F.concat_ws(" ", "first", "last").alias("phrase"), "f"), "names")
-        named.append(names.select("lang", "phrase", F.lit(size).alias("size"), "f"))
+        frequent = stored(counts.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("key"), "frequent")
+        tables.append(sc.broadcast(_bit_table(frequent)))
         if size == longest or frequent.isEmpty():
             break
-        # A block has no more different phrases than words, so its list is bounded by the block.
-        kept = groups.join(frequent.select(*keys, "id"), keys).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("frequent"))
-        blocks = relation.where("data is not null").select("block", "data").join(kept, "block").select("block", "data", "frequent")
-        relation = stored(blocks.mapInArrow(_next_relation, "block long, data binary, code long, left long, right long, n long"), "relation")
-        keys = ["left", "right"]
-    return stored(reduce(DataFrame.unionByName, named), "phrases"), totals
+        thin = tables[-1]
+        if relation is None:
+            relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches)))
+        else:
+            relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended().thinned(thin.value) for r in _read(batches)))
+        counts = relation.mapInArrow(lambda batches: (_counted(r.extended()) for r in _read(batches)), counted)
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, codes, words, found in _blocks(batches):
+            for size, table in enumerate(tables, 1):
+                found = (found if size == 1 else found.extended()).thinned(table.value)
+                _, first = np.unique(found.codes, return_index=True)
+                at, n = found.positions[first], len(first)
+                phrases = pc.binary_join_element_wise(*(words.take(pa.array(codes[at + i])) for i in range(size)), pa.scalar(" ", pa.large_string()))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), phrases.cast(pa.string()), pa.array(np.full(n, size, np.int32)), pa.array(found.counts()[found.codes[first]])], ["lang", "phrase", "size", "n"])
+
+    exact = rows.mapInArrow(named, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
+    return stored(exact.where(F.col("f") >= least), "phrases"), totals
 
 
 def collocations(docs: DataFrame, text_col: str, lang_col: str, longest: int = LONGEST, least: int = LEAST, top: int = TOP, absorbed: int = ABSORBED) -> DataFrame:
