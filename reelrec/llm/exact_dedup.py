@@ -21,7 +21,7 @@ from reelrec.llm.stored import stored
 SHARD_DIGESTS = 50_000
 BUCKET_DIGESTS = 4
 PRIME = (1 << 31) - 1
-#: Buckets that no seed up to here can place stay out of the index and are grouped as if new.
+#: No bucket of different digests needs a seed near this one.
 MAX_SEED = 1 << 24
 
 
@@ -48,7 +48,7 @@ def _hashed(digest: Column) -> tuple[Column, Column]:
 
 
 def _placed(a: np.ndarray, b: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A seed for each digest's bucket and the slot it gives; -1 where none was found."""
+    """A seed for each digest's bucket and the slot it gives."""
     n = len(a)
     seeds, slots, taken = np.full(n, -1), np.full(n, -1), np.zeros(n, bool)
     by = np.argsort(bucket, kind="stable")
@@ -57,7 +57,9 @@ def _placed(a: np.ndarray, b: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarra
     for i in np.argsort(-sizes, kind="stable"):
         own = by[starts[i] : starts[i] + sizes[i]]
         low, step = 0, 64
-        while low < MAX_SEED:
+        while True:
+            if low >= MAX_SEED:
+                raise ValueError("no seed places a bucket of digests; the history may hold a digest twice")
             at = (a[own, None] + np.arange(low, low + step) * b[own, None]) % PRIME % n
             good = ~taken[at].any(axis=0)
             if len(own) > 1:
@@ -89,7 +91,7 @@ def build_index(history: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 
     kind = history.schema["keep"].dataType.simpleString()
     index = stored(
-        rows.groupBy("shard").applyInPandas(place, f"digest string, keep {kind}, rows long, bucket long, shard long, seed long, slot long, size long").where("slot >= 0"),
+        rows.groupBy("shard").applyInPandas(place, f"digest string, keep {kind}, rows long, bucket long, shard long, seed long, slot long, size long"),
         "digest-index",
     )
     return index.select("bucket", "seed", "shard", "size").distinct(), index.select("shard", "slot", "digest", "keep", "rows"), buckets

@@ -1,20 +1,21 @@
 """A mix of documents that meets target weights for their sources.
 
 A document may belong to several sources.  Documents are summed by the set of
-sources they belong to.  A source that shares no document with others fills its
-quota from its own set.  For the others, a minimum-cost flow sends the words of
-each set to the quotas of its sources, where every further repetition of a set
-costs more than the one before.  A seeded order then selects the documents of
-each set.  Only the sums of sets with shared sources reach the driver.
+sources they belong to.  A minimum-cost flow sends the words of each set to the
+quotas of its sources, where every further repetition of a set costs more than
+the one before.  Sources that no set connects are routed apart from each other,
+in parallel.  A seeded order then selects the documents of each set.
 """
 
 from __future__ import annotations
 
 from collections import deque
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrec.llm.components import connected_components
 from reelrec.llm.stored import stored
 
 REPEATS = 2
@@ -83,6 +84,18 @@ def route(capacity: list[int], member_of: list[list[int]], quotas: list[int], re
     return taken
 
 
+def _routing(repeats: int):
+    """Routes all sets of some groups of sources; rows are ``(set, size, number, quota)``, one for each source of a set."""
+
+    def words(rows: pd.DataFrame) -> pd.DataFrame:
+        quotas = rows.drop_duplicates("number").sort_values("number")
+        sets = rows.sort_values(["set", "number"]).assign(place=lambda r: quotas["number"].searchsorted(r["number"])).groupby("set")
+        sizes, members = sets["size"].first(), sets["place"].agg(list)
+        return pd.DataFrame({"set": sizes.index, "size": sizes.to_numpy(), "words": route(sizes.tolist(), members.tolist(), quotas["quota"].tolist(), repeats)})
+
+    return words
+
+
 def word_count(text):
     """Runs of characters other than ASCII white space; null has none."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -96,7 +109,8 @@ def mix_documents(docs: DataFrame, id_col: str, text_col: str, sources_col: str,
     ``share`` times all words.  Returns ``(id, sources, size, taken)`` for every
     row and ``(source, source_size, target)``.  ``taken`` counts repeated words;
     it is at most ``repeats`` times the size.  One document per set of sources
-    may be taken in part.  A document without words or sources gives none.
+    may be taken in part.  A document without words or sources gives none.  Other
+    columns are not read.
     Reruns select the same documents.
     """
     spark = docs.sparkSession
@@ -106,29 +120,26 @@ def mix_documents(docs: DataFrame, id_col: str, text_col: str, sources_col: str,
         "sizes",
     )
     sets = stored(sized.groupBy("set").agg(F.first("sources").alias("sources"), F.sum("size").alias("size")), "sets")
-    members = sets.select("set", "size", (F.size("sources") > 1).alias("shared"), F.explode("sources").alias("source"))
-    sums = members.groupBy("source").agg(F.sum("size").alias("source_size"), F.max("shared").alias("shares"))
+    members = sets.select("set", "size", F.explode("sources").alias("source"))
+    sums = members.groupBy("source").agg(F.sum("size").alias("source_size"))
     # These ids count up within each partition of the order, and hold its number above 33 bits.
     ordered = stored(sums.orderBy(F.col("source").isNull(), "source").withColumn("place", F.monotonically_increasing_id()), "sources")
     counts = sorted(ordered.groupBy(F.shiftright("place", 33).alias("part")).count().collect())
     offsets = spark.createDataFrame([(part, sum(n for _, n in counts[:i])) for i, (part, _) in enumerate(counts)], "part long, offset long")
     number = F.col("offset") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (number % len(weights) + 1).cast("int"))
-    weighed = ordered.join(F.broadcast(offsets), F.shiftright("place", 33) == F.col("part")).select("source", "source_size", "shares", number.alias("number"), weight.alias("weight"))
+    weighed = ordered.join(F.broadcast(offsets), F.shiftright("place", 33) == F.col("part")).select("source", "source_size", number.alias("number"), weight.alias("weight"))
     total = share * (sets.agg(F.sum("size")).first()[0] or 0)
     goals = stored(with_targets(weighed, total, repeats).withColumn("quota", F.rint("target").cast("long")), "targets")
 
     quotas = members.select("set", "size", F.col("source").alias("member")).join(goals, F.col("member").eqNullSafe(F.col("source")))
-    tied = quotas.where("shares").groupBy("set").agg(F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("number", "quota"))).alias("to")).orderBy("set").collect()
-    quota_of = dict(sorted({(n, q) for r in tied for n, q in r["to"]}))
-    index = {n: i for i, n in enumerate(quota_of)}
-    taken = route([r["size"] for r in tied], [[index[n] for n, _ in r["to"]] for r in tied], list(quota_of.values()), repeats)
-    routed = spark.createDataFrame([(r["set"], r["size"], t) for r, t in zip(tied, taken)], "set string, size long, words long")
-    plan = stored(
-        quotas.where("not shares").select("set", "size", F.col("quota").alias("words")).unionByName(routed)
-        .selectExpr("set as own_set", "words div greatest(size, 1) as whole", "words % greatest(size, 1) as rest"),
-        "plan",
-    )
+    others = Window.partitionBy("set")
+    links = quotas.withColumn("first", F.min("number").over(others)).select(F.col("first").alias("a"), F.col("number").alias("b"))
+    groups = connected_components(links)
+    # A task routes whole groups of connected sources; a group has a row for each of its sets, however many documents they hold.
+    grouped = quotas.join(groups, F.col("number") == F.col("node"), "left").withColumn("batch", F.xxhash64(F.coalesce("component", "number")) % int(spark.conf.get("spark.sql.shuffle.partitions")))
+    routed = grouped.select("batch", "set", "size", "number", "quota").groupBy("batch").applyInPandas(_routing(repeats), "set string, size long, words long")
+    plan = stored(routed.selectExpr("set as own_set", "words div greatest(size, 1) as whole", "words % greatest(size, 1) as rest"), "plan")
 
     # The documents of a set come in a seeded order; a histogram of it finds where the rest of the quota ends.
     bucket = F.shiftrightunsigned("order", 52)

@@ -138,8 +138,12 @@ def text_groups(texts: pa.Array) -> Iterator[pa.Array]:
 
 
 def _encoded(texts: list[str], encode: PartIds) -> Iterator[bytes]:
-    """The ids of each text, from those of its parts."""
-    marked = [MARK in t for t in texts]
+    """The ids of each text, from those of its parts.
+
+    The lower case of a dotted capital I is two characters, the second of which
+    can join what follows: texts with one are encoded whole.
+    """
+    marked = [MARK in t or "\u0130" in t for t in texts]
     parts = pc.split_pattern(pa.array(["" if m else _spaced(t) for t, m in zip(texts, marked)], pa.large_string()), " ")
     places = parts.flatten().dictionary_encode()
     # A full stop or comma after a letter is a token of its own.

@@ -4,15 +4,18 @@ The vectors are cut into shards, each with a KD-tree: the widest dimension is
 split at its median until leaves are small, and every node keeps the tight
 bounding box of its vectors.  A query visits nodes best first.  The highest inner
 product that a box allows bounds its vectors; a node below the query's k-th best
-score so far is not opened.  That score is carried on from shard to shard.
-Queries are searched in blocks against every shard.
+score so far is not opened.  A first search of one shard gives every query such a
+score to start with, and it is carried on from shard to shard.  Queries are
+searched in blocks against every shard.
 """
 
 from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from fractions import Fraction
 from heapq import heappop, heappush
+from math import floor
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +28,25 @@ from reelrec.llm.stored import stored
 SHARD = 8192
 LEAF = 512
 BLOCK = 1024
-#: Components beyond this are held to it, so that sums of products stay exact.
-LARGEST = 1 << 26
+#: Scores beyond these ends count as the end.
+LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
 
 def _scaled(vectors: np.ndarray, scale: int) -> np.ndarray:
-    return np.clip(np.floor(vectors.astype(np.float64) * scale), -LARGEST, LARGEST).astype(np.int64)
+    """floor(scale * x) of every component; Python integers if some are too large for 64 bits."""
+    vectors = vectors.astype(np.float64)
+    if np.abs(vectors).max(initial=0) * scale < 2**62:
+        return np.floor(vectors * scale).astype(np.int64)
+    return np.array([floor(Fraction(x) * scale) for x in vectors.ravel().tolist()], object).reshape(vectors.shape)
+
+
+def _kind(largest: int) -> type:
+    """How to add up products whose sum is at most ``largest``: doubles are fastest and exact up to 2**53."""
+    return np.float64 if largest < 2**53 else np.int64 if largest < 2**63 else object
+
+
+def _held(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, LOWEST, HIGHEST).astype(np.int64) if scores.dtype == object else scores.astype(np.int64)
 
 
 class Tree:
@@ -46,43 +62,44 @@ class Tree:
             high.append(own.max(axis=0))
             if b - a > LEAF:
                 by, half = own[:, int((high[-1] - low[-1]).argmax())], (b - a) // 2
-                order[a:b] = order[a:b][np.argpartition(by, half)]
+                order[a:b] = order[a:b][np.argsort(by) if by.dtype == object else np.argpartition(by, half)]
                 children[node] = (len(ranges), len(ranges) + 1)
                 ranges += [(a, a + half), (a + half, b)]
                 children += [(0, 0), (0, 0)]
             node += 1
         self.ids, self.vectors, self.ranges, self.children = ids[order], vectors[order], ranges, children
         self.low, self.high = np.array(low), np.array(high)
-        self.norm = float(np.abs(vectors).astype(np.float64).sum(axis=1).max(initial=0))
+        self.norm = int(np.abs(vectors).astype(object).sum(axis=1).max(initial=0))
+
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int, best: list[tuple[np.ndarray, np.ndarray]], bars: np.ndarray) -> None:
+        """Better ``best``, the (scores, ids) of each query, by this tree's vectors; ties go to the smaller id.
 
-    def search(self, own: np.ndarray, queries: np.ndarray, k: int, best: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Better ``best``, the (scores, ids) of each query, by this tree's vectors; ties go to the smaller id."""
-        # Products of integers are exact in doubles up to 2**53, and doubles multiply much faster.
-        exact = self.norm * float(np.abs(queries).max(initial=0)) < 2**53
-        kind = np.float64 if exact else np.int64
+        Scores below a query's bar are not looked for.
+        """
+        kind = _kind(self.norm * int(np.abs(queries).max(initial=0)))
         points, q = self.vectors.astype(kind), queries.astype(kind)
-        bounds = np.maximum(q, 0) @ self.high.T.astype(kind) + np.minimum(q, 0) @ self.low.T.astype(kind)
+        bounds = _held(np.maximum(q, 0) @ self.high.T.astype(kind) + np.minimum(q, 0) @ self.low.T.astype(kind))
         for i in range(len(q)):
             scores, ids = best[i]
-            heap, bound = [(-bounds[i, 0], 0)], bounds[i].tolist()
+            heap, bound, bar = [(-int(bounds[i, 0]), 0)], bounds[i].tolist(), int(bars[i])
             while heap:
                 top, node = heappop(heap)
-                if len(scores) == k and -top < scores[-1]:
+                if -top < bar:
                     break
                 if self.children[node][0]:
                     for child in self.children[node]:
                         heappush(heap, (-bound[child], child))
                     continue
                 a, b = self.ranges[node]
-                found = points[a:b] @ q[i]
-                keep = self.ids[a:b] != own[i]
-                if len(scores) == k:
-                    keep &= found >= scores[-1]
+                found = _held(points[a:b] @ q[i])
+                keep = (self.ids[a:b] != own[i]) & (found >= bar)
                 if keep.any():
-                    scores, ids = np.concatenate([scores, found[keep].astype(np.int64)]), np.concatenate([ids, self.ids[a:b][keep]])
-                    first = np.lexsort((ids, -scores))[:k]
+                    scores, ids = np.concatenate([scores, found[keep]]), np.concatenate([ids, self.ids[a:b][keep]])
+                    first = np.lexsort((ids, ~scores))[:k]
                     scores, ids = scores[first], ids[first]
-            best[i] = (scores, ids)
+                    if len(scores) == k:
+                        bar = max(bar, int(scores[-1]))
+            best[i], bars[i] = (scores, ids), bar
 
 
 def _grouped(size: int, build):
@@ -104,20 +121,44 @@ def _grouped(size: int, build):
     return pack
 
 
-def _searched(k: int):
+def _nothing(queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [(np.empty(0, np.int64),) * 2 for _ in queries]
+
+
+def _with_bars(k: int):
+    """Adds to each block of queries the k-th best scores that one shard gives them."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[np.ndarray, list]] = {}
         tree = object.__new__(Tree)
         for batch in batches:
-            for block, queries, shard in zip(*(batch.column(i) for i in range(3))):
+            for number, dim, queries, shard in zip(*batch.columns):
                 ids, vectors = pickle.loads(queries.as_py())
-                _, best = found.setdefault(block.as_py(), (ids, [(np.empty(0, np.int64),) * 2 for _ in ids]))
+                bars = np.full(len(ids), LOWEST)
+                if shard.is_valid:
+                    vars(tree).update(pickle.loads(shard.as_py()))
+                    tree.search(ids, vectors, k, _nothing(ids), bars)
+                yield pa.RecordBatch.from_arrays([pa.array([number.as_py()]), pa.array([dim.as_py()]), pa.array([pickle.dumps((ids, vectors, bars))], pa.binary())], ["number", "dim", "data"])
+
+    return search
+
+
+def _searched(k: int):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, at, ids, best = object.__new__(Tree), None, np.empty(0, np.int64), []
+
+        def found() -> pa.RecordBatch:
+            scores, others = (np.concatenate([np.empty(0, np.int64), *(x[side] for x in best)]) for side in (0, 1))
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, [len(s) for s, _ in best])), pa.array(others), pa.array(scores)], ["query_id", "id", "score"])
+
+        for batch in batches:
+            for block, queries, shard in zip(*batch.columns):
+                if block != at:  # a block mostly meets its shards one after another
+                    yield found()
+                    at, (ids, vectors, bars) = block, pickle.loads(queries.as_py())
+                    best = _nothing(ids)
                 vars(tree).update(pickle.loads(shard.as_py()))
-                tree.search(ids, vectors, k, best)
-        for ids, best in found.values():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(ids, [len(s) for s, _ in best])), pa.array(np.concatenate([i for _, i in best])), pa.array(np.concatenate([s for s, _ in best]))], ["query_id", "id", "score"]
-            )
+                tree.search(ids, vectors, k, best, bars)
+        yield found()
 
     return search
 
@@ -131,7 +172,8 @@ def usable(vector: Column) -> Column:
 def nearest(vectors: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int, scale: int = 256) -> DataFrame:
     """``(query_id, rank, id, score)``: the ``k`` rows of ``vectors`` with the highest scores for each query.
 
-    A component x counts as floor(scale * x); the score is the inner product.
+    A component x counts as floor(scale * x), whatever its size; the score is the
+    inner product, and one beyond the range of a long counts as the end of it.
     Ties go to the smaller id.  Rows with the query's own id are not its
     candidates, and a repeated query id counts once.  Vectors that are null,
     empty or hold null or non-finite components take no part; vectors meet only
@@ -143,7 +185,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str, vector_col: str
 
     schema = "number long, dim long, data binary"
     trees = stored(rows(vectors).mapInArrow(_grouped(SHARD, lambda ids, v: vars(Tree(ids, _scaled(v, scale)))), schema), "trees")
-    blocks = stored(rows(queries).dropDuplicates(["id"]).coalesce(max(1, vectors.sparkSession.sparkContext.defaultParallelism)).mapInArrow(_grouped(BLOCK, lambda ids, v: (ids, _scaled(v, scale))), schema), "query-blocks")
+    blocks = (rows(queries).dropDuplicates(["id"]).coalesce(max(1, vectors.sparkSession.sparkContext.defaultParallelism)).mapInArrow(_grouped(BLOCK, lambda ids, v: (ids, _scaled(v, scale))), schema))
+    first = trees.groupBy(F.col("dim").alias("of")).agg(F.min("number").alias("first"))
+    one = trees.join(first, (F.col("dim") == F.col("of")) & (F.col("number") == F.col("first"))).select("of", F.col("data").alias("tree"))
+    blocks = stored(blocks.join(one, F.col("dim") == F.col("of"), "left").select("number", "dim", "data", "tree").mapInArrow(_with_bars(k), schema), "query-blocks")
     # Every block meets every shard: shards are dealt to lanes, and each block is sent to all lanes.
     lanes = max(1, min(trees.count(), 4096))
     dealt = blocks.select(F.col("number").alias("block"), F.col("dim").alias("own_dim"), F.col("data").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("own_lane"))

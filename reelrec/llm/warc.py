@@ -53,13 +53,18 @@ def unchunked(body: bytes) -> bytes | None:
 
 
 def segments(block: bytes, size: int = SEGMENT_BYTES) -> list[bytes]:
-    """``block`` in pieces of at most ``size`` bytes, none of which contains the version line."""
+    """``block`` in pieces of at most ``size`` bytes, none of which contains the version line.
+
+    A line ending follows each piece in the archive, so none may end in the rest of that line either.
+    """
     mark, out, at = VERSION.encode(), [], 0
     while True:
         end = min(at + size, len(block))
         found = block.find(mark, at, end)
         if found >= 0:
             end = found + 1
+        elif block.endswith(mark[:-2], at, end):
+            end -= 1
         out.append(block[at:end])
         at = end
         if at >= len(block):

@@ -49,3 +49,24 @@ def test_shared_documents_leave_other_sources_alone(spark):
     chosen, goals = mix_documents(spark.createDataFrame(rows, "id long, text string, sources array<string>"), "id", "text", "sources", (1, 1, 1), 150 / 189)
     assert [tuple(r) for r in goals.orderBy("source").collect()] == [("a", 100, 50), ("b", 50, 50), ("c", 80, 50)]
     assert {r.id: r.taken for r in chosen.collect()} == {1: 50, 2: 50, 3: 50, 4: 0}
+
+
+def test_takings_are_those_of_the_flow(spark):
+    """Every set of sources takes what ``route`` gives it, single sources included; repeated rows count each."""
+    rows = [(i % 40, "w " * (i % 9), s) for i, s in enumerate([["a"], ["a", "b"], ["b", "c"], ["d"], ["e", "f"], ["f"], [None, "a"]] * 12)]
+    chosen, goals = mix_documents(spark.createDataFrame(rows, "id long, text string, sources array<string>"), "id", "text", "sources")
+    quota = {r.source: round(r.target) for r in goals.collect()}
+    names = sorted(quota, key=lambda s: (s is None, s))
+    taken, sizes = {}, {}
+    for r in chosen.collect():
+        own = tuple(sorted((names.index(s) for s in r.sources)))
+        taken[own], sizes[own] = taken.get(own, 0) + r.taken, sizes.get(own, 0) + r.size
+    assert chosen.count() == len(rows) and sum(taken.values()) == sum(route(list(sizes.values()), [list(s) for s in sizes], [quota[n] for n in names]))
+    for own in ((3,),):
+        assert taken[own] == min(quota["d"], 2 * sizes[own])
+
+
+def test_a_very_long_text(spark):
+    docs = spark.createDataFrame([(1, "word " * 2_000_000, ["a"]), (2, "one", ["a"])], "id long, text string, sources array<string>")
+    chosen, _ = mix_documents(docs, "id", "text", "sources")
+    assert {r.id: r.size for r in chosen.collect()} == {1: 2_000_000, 2: 1}

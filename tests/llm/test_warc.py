@@ -44,3 +44,15 @@ def test_ordinary_long_pages_are_segmented(spark, scratch):
     kinds = spark.read.text(f"{scratch}/a").where("value like 'WARC-Type: %'").groupBy("value").count().collect()
     assert {r.value.strip(): r["count"] for r in kinds} == {"WARC-Type: response": 2, "WARC-Type: continuation": 3}
     assert sorted(len(r.payload) for r in read_archive(spark, f"{scratch}/a").collect()) == [5, len(page)]
+
+
+def test_text_that_completes_a_version_line(spark, scratch):
+    """A line ending follows each segment: at any shift, none may end in the text before it."""
+    rows = [(i, "x" * i + "WARC/1.1" * 5000) for i in range(8)]
+    write_archive(spark.createDataFrame(rows, "id long, html string"), f"{scratch}/a", "id", "html")
+    assert sorted(bytes(r.payload).decode() for r in read_archive(spark, f"{scratch}/a").collect()) == sorted(h for _, h in rows)
+
+
+def test_no_pages(spark, scratch):
+    write_archive(spark.createDataFrame([], "id long, html string"), f"{scratch}/a", "id", "html")
+    assert read_archive(spark, f"{scratch}/a").isEmpty()
