@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from reelrec.llm.stored import stored
+from reelrec.llm.stored import stored, tidy
 
 #: Closely related languages; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -130,14 +130,14 @@ def predicted(text: Column, model: Model) -> Column:
 
     families, machines = model.families, model.machines
 
-    @F.pandas_udf("lang string, score double")
+    @tidy
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own, letters = Model(families), letter_table()
         own.machines = machines
         for batch in texts:
             yield pd.DataFrame([own.predict(describe(t, letters)) for t in batch], columns=["lang", "score"])
 
-    return predict(text)
+    return F.pandas_udf(predict, "lang string, score double")(text)
 
 
 def held_out(id_col: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrec.llm.stored import stored
+from reelrec.llm.stored import stored, tidy
 from reelrec.llm.tokens import MARK, TOGETHER, tokenizer_path
 
 CAPACITY = 2048
@@ -161,6 +161,7 @@ def _encoded(texts: list[str], encode: PartIds) -> Iterator[bytes]:
 def _packed(path: str, capacity: int):
     fields = ["id", "piece", "start", "length", "ids_crc32", "bin", "offset", "fill"]
 
+    @tidy
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _part_ids(path)
         size, next_bin = 4 * capacity, _numbered(0)
@@ -186,6 +187,7 @@ def _packed(path: str, capacity: int):
                         own = data[start : start + size]
                         rows.append((doc, piece, start // 4, len(own) // 4, crc32(own)))
                 seen += len(texts)
+                pa.default_memory_pool().release_unused()
             if len(rows) >= ITEMS:
                 yield flush()
                 ids, rows, seen = [], [], 0

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.llm.components import connected_components
-from reelrec.llm.stored import stored
+from reelrec.llm.stored import stored, tidy
 
 WORDS = 4
 BITS = 4
@@ -49,12 +49,12 @@ def fingerprint(text: bytes | None, words: int = WORDS) -> int:
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, words: int = WORDS) -> DataFrame:
     """``(id, fingerprint)`` of every row, from its whole text."""
 
-    @F.pandas_udf("bigint")
+    @tidy
     def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series([fingerprint(t, words) for t in batch], dtype="int64")
 
-    return docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col).cast("binary")).alias("fingerprint"))
+    return docs.select(F.col(id_col).alias("id"), F.pandas_udf(simhash, "bigint")(F.col(text_col).cast("binary")).alias("fingerprint"))
 
 
 def _entries():

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrec.llm.stored import tidy
 from reelrec.llm.tokens import MARK, part_cache, tokenizer_path
 
 CHUNK = 1 << 16
@@ -59,6 +60,7 @@ def _own_count(part: str, ids: np.ndarray) -> int:
 
 
 def _counts(path: str):
+    @tidy
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = part_cache(path, _own_count, f" {MARK}")
         for batch in batches:

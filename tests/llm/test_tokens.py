@@ -67,3 +67,22 @@ def test_texts_are_grouped_by_their_bytes(monkeypatch):
     groups = [g.to_pylist() for g in packing.text_groups(texts)]
     assert groups == [["a" * 4, None, "b" * 6], ["c"], ["d" * 50], ["", "é" * 5], ["e"]]
     assert list(packing.text_groups(texts.slice(0, 0))) == []
+
+
+def test_dotted_capitals_keep_their_ids(word_tokenizer):
+    """Random texts made up of characters whose lower case depends on their neighbours."""
+    import random
+
+    from reelrec.llm import packing
+
+    r, whole, encode = random.Random(8), Tokenizer.from_file(word_tokenizer), packing.PartIds(word_tokenizer)
+    texts = ["".join(r.choice("\u0130\u0130i\u0307\u0301\u093cAaeΣ., \n") for _ in range(r.randint(1, 12))) for _ in range(4000)]
+    got = list(packing._encoded(texts, encode))
+    assert got == [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_repeated_rows_and_no_rows(spark, byte_tokenizer, word_tokenizer):
+    rows = spark.createDataFrame([(1, "twice the same")] * 2 + [(2, "once")], "id long, text string")
+    assert sorted(r.id for r in count_tokens(rows, "id", "text", byte_tokenizer).collect()) == [1, 1, 2]
+    assert sorted(r.id for r in pack_documents(rows, "id", "text", word_tokenizer).collect()) == [1, 1, 2]
+    assert count_tokens(rows.limit(0), "id", "text", byte_tokenizer).isEmpty()
