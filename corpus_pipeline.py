@@ -25,14 +25,15 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in the only column of ``ids``."""
-    ids = ids.toDF("_kept_id").distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+    ids = ids.toDF("kept_id").distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group with equal text; a row delivered twice stays once."""
-    marked = exact_dedup.mark_duplicates(docs, "doc_id", "text")
-    return _keep(docs, marked.where("kept").select("doc_id")).withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    marked = exact_dedup.mark_duplicates(docs, "doc_id", "text").where("kept").groupBy("doc_id").count()
+    once, again = (_keep(docs, stored(ids.select("doc_id"), "kept-ids")) for ids in (marked.where("count = 1"), marked.where("count > 1")))
+    return once.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
