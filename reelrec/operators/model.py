@@ -34,10 +34,13 @@ class AlsParams:
     reg: float = 0.05
     seed: int = 12345
     blocks: int | None = None
+    #: Set to learn who rates what instead of how many stars: how much more a rated pair counts than one that is not.
+    confidence: float | None = None
 
     def key(self) -> str:
         blocks = f"1per{ROWS_PER_BLOCK}" if self.blocks is None else self.blocks
-        return f"r{self.rank}-i{self.max_iter}-l{self.reg}-s{self.seed}-b{blocks}"
+        interest = "" if self.confidence is None else f"-c{self.confidence}"
+        return f"r{self.rank}-i{self.max_iter}-l{self.reg}-s{self.seed}-b{blocks}{interest}"
 
     def block_count(self, n_rows: int) -> int:
         return self.blocks if self.blocks is not None else max(10, -(-n_rows // ROWS_PER_BLOCK))
@@ -65,7 +68,8 @@ def fit_als(train: DataFrame, params: AlsParams = SERVED_PARAMS) -> ALSModel:
         rank=params.rank,
         maxIter=params.max_iter,
         regParam=params.reg,
-        implicitPrefs=False,
+        implicitPrefs=params.confidence is not None,
+        alpha=params.confidence or 1.0,
         nonnegative=False,
         userCol="user_id",
         itemCol="movie_id",

@@ -41,24 +41,24 @@ def _pair_counts(ids: np.ndarray):
     return count
 
 
-def rated_together(rated: DataFrame, share: float = 0.01) -> DataFrame:
-    """``movie_a, movie_b, n_both, n_a, n_b, lift`` of movies that at least ``share`` of all users both rated, more than by chance.
+def rated_together(rated: DataFrame, percent: int = 1) -> DataFrame:
+    """``movie_a, movie_b, n_both, n_a, n_b, lift`` of movies that at least ``percent`` % of all users both rated, more than by chance.
 
     ``rated`` has one row ``user_id, movie_id`` per user and movie.  Only movies that
-    ``share`` of the users rated can be in such a pair.  There are at most as many
-    of them as the mean number of movies per user divided by ``share``, so their ids
+    so many users rated can be in such a pair.  There are at most as many
+    of them as the mean number of movies per user times 100 / ``percent``, so their ids
     and pairs fit a task.  Pairs are counted as a product of matrices, user block
     by user block, and not written out for each user.
     """
     counts = rated.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     n_users = rated.select("user_id").distinct().count()
-    often = counts.where(F.col("n") >= F.lit(share) * n_users)
+    often = counts.where(100 * F.col("n") >= percent * n_users)
     ids = np.array(sorted(r[0] for r in often.select("movie_id").collect()), np.int64)
     users = rated.join(often, "movie_id", "left_semi").groupBy("user_id").agg(F.collect_list("movie_id").alias("movies")).where(F.size("movies") > 1)
     both = users.select("movies").mapInPandas(_pair_counts(ids), "movie_a bigint, movie_b bigint, n bigint").groupBy("movie_a", "movie_b").agg(F.sum("n").alias("n_both"))
     side = lambda c: often.select(F.col("movie_id").alias(f"movie_{c}"), F.col("n").alias(f"n_{c}"))
     lift = F.col("n_both") * F.lit(float(n_users)) / (F.col("n_a") * F.col("n_b"))
-    return both.where(F.col("n_both") >= F.lit(share) * n_users).join(side("a"), "movie_a").join(side("b"), "movie_b").select(
+    return both.where(100 * F.col("n_both") >= percent * n_users).join(side("a"), "movie_a").join(side("b"), "movie_b").select(
         "movie_a", "movie_b", "n_both", "n_a", "n_b", lift.alias("lift")
     ).where("lift > 1")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrec.functions.refs import strip_blanks
-from reelrec.functions.times import given_at
+from reelrec.functions.times import given_at, utc_date
 from reelrec.operators.catalog import distinct_catalogue
 from reelrec.operators.quality import trainable
 from reelrec.operators.requests import validate_requests
@@ -29,7 +29,7 @@ def genre_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = F.array_distinct(F.filter(F.transform(F.split("genres", r"\|"), strip_blanks), lambda g: g != ""))
     genres = F.when(F.size(parts) > 0, parts).otherwise(F.array(F.lit(NO_GENRE)))
     movies = distinct_catalogue(read_table(spark, data_dir, "movies")).select("movie_id", genres.alias("genres"))
-    rows = current_ratings(spark, data_dir).join(movies, "movie_id").select("user_id", "rating", F.year("given_at").alias("year"), "genres")
+    rows = current_ratings(spark, data_dir).join(movies, "movie_id").select("user_id", "rating", F.year(utc_date(F.col("given_at"))).alias("year"), "genres")
     measures = [F.count(F.lit(1)).alias("n_ratings"), F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("mean_rating")]
     by_genre = rows.withColumn("genre", F.explode("genres")).rollup("genre", "year").agg(F.grouping_id().alias("level"), *measures)
     overall = rows.rollup("year").agg(*measures).withColumn("genre", F.lit(None).cast("string"))

@@ -62,3 +62,17 @@ p AS (SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS n_common, a.n
   FROM f a JOIN f b ON a.movie_id = b.movie_id AND a.user_id < b.user_id AND a.n >= 0.8 * b.n AND b.n >= 0.8 * a.n GROUP BY ALL)
 SELECT *, n_common / (n_a + n_b - n_common) AS similarity FROM p WHERE n_common >= 0.8 * (n_a + n_b - n_common)
 """
+
+# Form posts without those that repeat the same user's same fields within ten minutes.
+UNIQUE_FORM_POSTS_SQL = """
+SELECT post_id, user_id, posted_at AT TIME ZONE 'UTC' AS posted_at, fields FROM (
+  SELECT *, lag(posted_at) OVER (PARTITION BY user_id, fields ORDER BY posted_at, post_id) AS last_at FROM rating_forms)
+WHERE last_at IS NULL OR last_at + INTERVAL 10 MINUTE < posted_at
+"""
+
+# Ratings of each movie by the day they were given, copies counted once.
+DAILY_MOVIE_RATINGS_SQL = f"""
+WITH r AS (SELECT *, {_GIVEN_AT} AS given_at FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at, loaded_at FROM ratings WHERE movie_id IS NOT NULL))
+SELECT movie_id, CAST(given_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_ratings, count(*) FILTER (WHERE loaded_at - given_at > INTERVAL 7 DAY) AS n_late
+FROM r GROUP BY ALL
+"""

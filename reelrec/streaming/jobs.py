@@ -8,9 +8,10 @@ input folder, so calling a job again resumes where the last run stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrec.functions.times import given_at, utc_date
 from reelrec.functions.trainable import in_id_range
 from reelrec.operators import catalog
 from reelrec.operators.model import SERVED_PARAMS
@@ -47,6 +48,8 @@ STORED_COLS = "user_id bigint, movie_id bigint, rating double, row_key bigint"
 STATE_COLS = "n_stored bigint, max_user_id bigint, rmse double"
 POOL_COLS = "rank int, movie_id bigint, title string, n_ratings bigint"
 PREDICTION_COLS = "request_id bigint, user_id bigint, movie_id bigint, prediction double, found boolean, rounded double"
+POST_COLS = "post_id bigint, user_id bigint, posted_at timestamp, fields array<string>"
+DAY_COLS = "movie_id bigint, day date, n_ratings bigint, n_late bigint"
 TOP_K_COLS = "request_id bigint, user_id bigint, rank int, movie_id bigint, title string, score float"
 
 
@@ -275,3 +278,66 @@ def stream_serve_top_k_requests(spark: SparkSession, data_dir: str, files_per_ba
 
     run_to_end(stream_table(spark, data_dir, "api_requests", files_per_batch), base, checkpoint, handle)
     return read_batches(spark, base, TOP_K_COLS)
+
+
+def stream_unique_form_posts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, minutes: int = 10) -> DataFrame:
+    """Form posts without those that repeat a post of the same user and fields at most ``minutes`` before.
+
+    Files arrive in the order of their posts.  A batch is compared with itself and
+    with the last minutes of the posts before it; dropped posts are written with
+    the ``repeats_post_id`` they repeat.
+    """
+    base, checkpoint = _home(spark, "stream_unique_form_posts", data_dir)
+    span = F.expr(f"interval {int(minutes)} minutes")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        session = batch.sparkSession
+        earlier = [b for b in completed_batches(session, base) if b < batch_id]
+        before = read_batch_ids(session, f"{base}/recent", POST_COLS, earlier[-1:])
+        posts = batch.select("post_id", "user_id", "posted_at", "fields").withColumn("is_new", F.lit(True)).unionByName(before.withColumn("is_new", F.lit(False)))
+        same = Window.partitionBy("user_id", "fields").orderBy("posted_at", "post_id")
+        marked = posts.withColumns({"repeats_post_id": F.lag("post_id").over(same), "last_at": F.lag("posted_at").over(same)})
+        is_double = F.coalesce(F.col("last_at") + span >= F.col("posted_at"), F.lit(False))
+        new = marked.where("is_new").persist()
+        write_batch(new.where(~is_double).select("post_id", "user_id", "posted_at", "fields"), f"{base}/unique", batch_id)
+        write_batch(new.where(is_double).select("post_id", "repeats_post_id"), f"{base}/doubles", batch_id)
+        new.unpersist()
+        latest = posts.agg(F.max("posted_at")).withColumnRenamed("max(posted_at)", "latest")
+        recent = posts.join(F.broadcast(latest), F.col("posted_at") + span >= F.col("latest"))
+        write_batch(recent.select("post_id", "user_id", "posted_at", "fields"), f"{base}/recent", batch_id)
+        mark_batch(session, base, batch_id)
+
+    run_to_end(stream_table(spark, data_dir, "rating_forms", files_per_batch), base, checkpoint, handle)
+    return read_batch_ids(spark, f"{base}/unique", POST_COLS, completed_batches(spark, base))
+
+
+def stream_daily_movie_ratings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None, late_days: int = 7) -> DataFrame:
+    """``movie_id, day, n_ratings, n_late``: ratings per movie and the UTC day they were given, however late they arrive.
+
+    A replayed row counts once.  Each batch publishes what it adds to each day,
+    so late ratings correct days published before; a day's count is the sum.
+    """
+    base, checkpoint = _home(spark, "stream_daily_movie_ratings", data_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        loads = batch.agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).select(F.unix_micros("first"), F.unix_micros("last")).first()
+        if loads[0] is None:
+            return
+        earlier = [b for b in completed_batches(session, base) if b < batch_id]
+        columns = [c.split()[0] for c in RATINGS_COLS.split(", ")]
+        # Copies share their load, so only rows of the batch's loads are compared.
+        seen = read_batch_ids(session, f"{base}/rows", RATINGS_COLS, earlier).where(F.col("loaded_at").between(*(F.timestamp_micros(F.lit(t)) for t in loads)))
+        write_batch(batch.select(*columns).subtract(seen.select(*columns)), f"{base}/rows", batch_id)
+        given = given_at(F.col("rated_at"), F.col("loaded_at"))
+        is_late = F.unix_micros("loaded_at") - F.unix_micros(given) > late_days * 86_400_000_000
+        rows = read_batch_ids(session, f"{base}/rows", RATINGS_COLS, [batch_id]).where("movie_id is not null")
+        days = rows.groupBy("movie_id", utc_date(given).alias("day")).agg(F.count(F.lit(1)).alias("n_ratings"), F.count_if(is_late).alias("n_late"))
+        write_batch(days, f"{base}/days", batch_id)
+        mark_batch(session, base, batch_id)
+
+    run_to_end(stream_table(spark, data_dir, "ratings", files_per_batch), base, checkpoint, handle)
+    days = read_batch_ids(spark, f"{base}/days", DAY_COLS, completed_batches(spark, base))
+    return days.groupBy("movie_id", "day").agg(F.sum("n_ratings").alias("n_ratings"), F.sum("n_late").alias("n_late"))
