@@ -5,80 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrec.operators.catalog import distinct_catalogue
+from reelrec.operators.catalog import distinct_catalogue, top_ranked
 
-# Count-min sketch shape.  In one sketch row of width w, the colliding rows
-# exceed a share s of all rows with probability at most 1/(w * s) (Markov).
-# With w = 65536 and s = 0.01% that is 0.153, and the least of 8 independent
-# rows exceeds it with probability below 0.153^8 < 4e-7 per movie.
-CMS_WIDTH = 65536
-CMS_DEPTH = 8
-CMS_SEED = 7
+# Movies that the frequent-items sketch keeps count of.  Its table has 65,536
+# places for them, and its error is at most 3.5 / 65,536 of all rows: below 0.01%.
+TRACKED = 49_152
 
 
-def _cells(movie_id, depth: int, width: int, seed: int):
-    return F.array(
-        *[
-            F.struct(
-                F.lit(j).alias("j"),
-                F.pmod(F.xxhash64(F.lit(seed + j), movie_id), F.lit(width)).alias("h"),
-            )
-            for j in range(depth)
-        ]
-    )
-
+def estimated_counts(ratings: DataFrame, tracked: int = TRACKED) -> DataFrame:
+    """``movie_id, n_est, n_total`` of the movies that a frequent-items sketch keeps track of.
 
-def count_min_sketch(ratings: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH, seed: int = CMS_SEED) -> DataFrame:
-    """The sketch as a table ``j, h, c`` (row, bucket, count), plus row ``j = -1`` counting rows with no movie.
-
-    Each rating adds one to one bucket per sketch row.  The aggregation has
-    at most ``depth * width + 1`` groups whatever the data size, so partial
-    aggregation keeps every task's map small and the shuffle is bounded.
+    An estimate is never below the true count and at most 0.01% of ``n_total``,
+    all rows, above it.  Up to ``tracked`` movies are all kept and counted exactly.
+    Each task fills one sketch of bounded size, so nothing is shuffled by movie.
     """
-    cells = F.when(
-        F.col("movie_id").isNull(), F.array(F.struct(F.lit(-1).alias("j"), F.lit(0).cast("bigint").alias("h")))
-    ).otherwise(_cells(F.col("movie_id"), depth, width, seed))
-    return (
-        ratings.select(F.explode(cells).alias("cell"))
-        .groupBy(F.col("cell.j").alias("j"), F.col("cell.h").alias("h"))
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    top = F.expr(f"approx_top_k(movie_id, {tracked}, {tracked}) FILTER (WHERE movie_id IS NOT NULL)")
+    found = ratings.agg(F.count(F.lit(1)).alias("n_total"), top.alias("top"))
+    return found.select("n_total", F.inline("top")).select(F.col("item").alias("movie_id"), F.col("count").alias("n_est"), "n_total")
 
 
-def sketch_total(sketch: DataFrame) -> DataFrame:
-    """One row ``n_total``: every rating row the sketch saw, with or without a movie."""
-    return sketch.where("j <= 0").agg(F.sum("c").cast("bigint").alias("n_total"))
-
-
-def estimate_counts(sketch: DataFrame, keys: DataFrame, depth: int = CMS_DEPTH, width: int = CMS_WIDTH, seed: int = CMS_SEED) -> DataFrame:
-    """``movie_id, n_est`` for the ids in ``keys``: the least of the movie's buckets.
+def approx_movie_counts(estimates: DataFrame, movies: DataFrame, min_share: float = 0.001) -> DataFrame:
+    """``movie_id, title, n_est`` for listed movies whose estimate reaches ``min_share`` of all rows.
 
-    Never below the true count; above it by the colliding rows only.
+    Estimates never fall below the true count, so every movie whose true count
+    reaches the share is kept.
     """
-    probes = keys.select("movie_id", F.explode(_cells(F.col("movie_id"), depth, width, seed)).alias("cell")).select(
-        "movie_id", F.col("cell.j").alias("j"), F.col("cell.h").alias("h")
-    )
-    return (
-        probes.join(sketch.where("j >= 0"), ["j", "h"], "left")
-        .groupBy("movie_id")
-        .agg(F.min(F.coalesce(F.col("c"), F.lit(0))).alias("n_est"))
-    )
+    cat = distinct_catalogue(movies).select("movie_id", "title")
+    return estimates.where(F.col("n_est") >= min_share * F.col("n_total")).join(cat, "movie_id").select("movie_id", "title", "n_est")
 
 
-def approx_movie_counts(sketch: DataFrame, n_total: int, movies: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """``movie_id, title, n_est`` for listed movies whose estimate reaches ``min_share`` of all rows.
-
-    ``sketch`` is a :func:`count_min_sketch` and ``n_total`` the rows it saw.
-    Estimates never fall below the true count, so every movie whose true
-    count reaches the share is kept.
-    """
+def approx_top_movies(estimates: DataFrame, movies: DataFrame) -> DataFrame:
+    """``rank, movie_id, title, n_est``: the most-rated listed movies by estimate."""
     cat = distinct_catalogue(movies).select("movie_id", "title")
-    est = estimate_counts(sketch, cat.select("movie_id"))
-    return (
-        est.where((F.col("n_est") > 0) & (F.col("n_est") >= F.lit(n_total * min_share)))
-        .join(cat, "movie_id")
-        .select("movie_id", "title", "n_est")
-    )
+    return top_ranked(estimates.join(cat, "movie_id"), "n_est")
 
 
 def approx_distinct(df: DataFrame, column: str, lg_nom_entries: int = 16) -> DataFrame:

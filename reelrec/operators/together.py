@@ -73,7 +73,8 @@ def similar_sets(users: DataFrame, least: float = 0.8) -> DataFrame:
     """
     sets = users.groupBy("movies").agg(F.min("user_id").alias("set"))
     members = users.join(sets, "movies").select("set", "user_id", F.size("movies").cast("bigint").alias("n"))
-    band = lambda b: F.xxhash64(F.lit(b), *(F.array_min(F.transform("movies", lambda m, i=b * ROWS + r: F.xxhash64(F.lit(i), m))) for r in range(ROWS)))
+    least_hash = lambda seed: F.array_min(F.transform("movies", lambda m: F.xxhash64(F.lit(seed), m)))
+    band = lambda b: F.xxhash64(F.lit(b), *(least_hash(b * ROWS + r) for r in range(ROWS)))
     banded = sets.select("set", F.size("movies").alias("n"), F.explode(F.array_distinct(F.array(*(band(b) for b in range(BANDS))))).alias("band"))
     side = lambda c: banded.select("band", F.col("set").alias(f"set_{c}"), F.col("n").alias(f"n_{c}"))
     close = (F.col("n_a") >= least * F.col("n_b")) & (F.col("n_b") >= least * F.col("n_a"))

@@ -64,25 +64,24 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rating_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The count-min sketch of the ratings' movie ids, built in one pass and stored once per input."""
-    ratings = read_table(spark, data_dir, "ratings")
-    path = inputs_dir(spark, "rating_sketch", data_dir, ("ratings",), sketches.CMS_DEPTH, sketches.CMS_WIDTH, sketches.CMS_SEED)
-    return materialize(spark, path, lambda: sketches.count_min_sketch(ratings))
+def rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated counts of the ratings' movies, made in one pass and stored once per input."""
+    path = inputs_dir(spark, "rating_estimates", data_dir, ("ratings",), sketches.TRACKED)
+    return materialize(spark, path, lambda: sketches.estimated_counts(read_table(spark, data_dir, "ratings")))
 
 
 def approx_movie_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count-min estimates for the heavily rated listed movies (at least 0.1% of all rows)."""
-    sketch = rating_sketch(spark, data_dir)
-    n_total = int(sketches.sketch_total(sketch).first()[0] or 0)
-    return sketches.approx_movie_counts(sketch, n_total, read_table(spark, data_dir, "movies"))
+    """Estimated counts of the heavily rated listed movies (at least 0.1% of all rows)."""
+    return sketches.approx_movie_counts(rating_estimates(spark, data_dir), read_table(spark, data_dir, "movies"))
 
 
 def approx_most_rated_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 most-rated listed movies by count-min estimate: ``rank, movie_id, title, n_est``."""
-    movies = read_table(spark, data_dir, "movies")
-    sketch = rating_sketch(spark, data_dir)
-    cat = catalog.distinct_catalogue(movies).select("movie_id", "title")
-    est = sketches.estimate_counts(sketch, cat.select("movie_id")).where(F.col("n_est") > 0).join(cat, "movie_id")
-    ranked = catalog.top_ranked(est, "n_est")
+    """The 200 most-rated listed movies by estimate: ``rank, movie_id, title, n_est``.
+
+    A sketch may lose track of rarely rated movies.  Where it leaves fewer than
+    200, the counts are taken exactly.
+    """
+    ranked = sketches.approx_top_movies(rating_estimates(spark, data_dir), read_table(spark, data_dir, "movies"))
+    if ranked.count() < catalog.POOL_SIZE:
+        ranked = most_rated_movies(spark, data_dir).withColumnRenamed("n_ratings", "n_est")
     return ranked.select(F.col("rank").cast("int"), "movie_id", "title", "n_est")
