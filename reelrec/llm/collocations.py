@@ -11,6 +11,7 @@ share, does no harm: what is left is counted once more by its words.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -101,15 +102,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
             at, before = end, int(ends[end - 1])
 
 
-def _counted(relation: Relation, lang: str | None = None) -> pa.RecordBatch:
-    """``(key, lang, n)`` of all phrases; with ``lang``, also a row without a key for all of them together."""
-    n = relation.counts()
-    some = np.flatnonzero(n)
-    keys, totals = pa.array(relation.keys[some].view(np.int64)), pa.array(n[some])
-    if lang is None:
-        return pa.RecordBatch.from_arrays([keys, pa.nulls(len(some), pa.string()), totals], ["key", "lang", "n"])
-    langs = pa.array([None] * len(some) + [lang], pa.string())
-    return pa.RecordBatch.from_arrays([pa.concat_arrays([keys, pa.nulls(1, pa.int64())]), langs, pa.concat_arrays([totals, pa.array([int(n.sum())])])], ["key", "lang", "n"])
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lang, _, words, found in _blocks(batches):
+        n = found.counts()
+        some = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(some), pa.string()), words.take(pa.array(some)).cast(pa.string()), pa.array(found.keys[some].view(np.int64)), pa.array(n[some])], ["lang", "word", "key", "n"]
+        )
+
+
+def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(key, n)`` of the phrases that are one word longer than those of the stored relations."""
+    for found in map(Relation.extended, _read(batches)):
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.counts())], ["key", "n"])
 
 
 def _stored_relation(rows: DataFrame, relations) -> DataFrame:
@@ -131,10 +136,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Relation]:
 
 def _bit_table(frequent: DataFrame) -> np.ndarray:
     """A bit for each ``key`` of ``frequent``, in a table of at most ``2 ** TABLE_BITS`` bits."""
-    bits = min(TABLE_BITS, max(10, (64 * frequent.count()).bit_length()))
+    bits = min(TABLE_BITS, max(10, (256 * frequent.count()).bit_length()))
     bit = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
     # Whole longs reach the driver, so there are at most a 64th as many rows as bits.
-    longs = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
+    longs = frequent.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
     table = np.zeros(1 << (bits - 6), np.int64)
     table[longs["at"].to_numpy(np.int64)] = longs["bits"].to_numpy(np.int64)
     return table.astype("<i8").view(np.uint8)
@@ -147,34 +152,40 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counted = "key long, lang string, n long"
-    words = stored(rows.mapInArrow(lambda batches: (_counted(r, lang) for lang, _, _, r in _blocks(batches)), counted), "word-counts")
-    totals = stored(words.where("key is null").groupBy("lang").agg(F.sum("n").alias("n")).where("n > 0"), "totals")
-
-    tables, counts, relation = [], words.where("key is not null"), None
-    for size in range(1, longest + 1):
-        frequent = stored(counts.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("key"), "frequent")
-        tables.append(sc.broadcast(_bit_table(frequent)))
-        if size == longest or frequent.isEmpty():
+    counts = stored(rows.mapInArrow(_word_counts, "lang string, word string, key long, n long"), "word-counts")
+    totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
+    words = stored(counts.groupBy("lang", "word", "key").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "frequent-words")
+
+    frequent, tables, relation = words, [], None
+    while len(tables) < longest:
+        thin = sc.broadcast(_bit_table(frequent))
+        tables.append(thin)
+        if len(tables) == longest or frequent.isEmpty():
             break
-        thin = tables[-1]
         if relation is None:
             relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches)))
         else:
             relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended().thinned(thin.value) for r in _read(batches)))
-        counts = relation.mapInArrow(lambda batches: (_counted(r.extended()) for r in _read(batches)), counted)
+        keys = relation.mapInArrow(_key_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("f"))
+        frequent = stored(keys.where(F.col("f") >= least).select("key"), "frequent")
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n: Counter[tuple[str, str, int]] = Counter()  # at most the different phrases of the task's own texts
         for lang, codes, words, found in _blocks(batches):
-            for size, table in enumerate(tables, 1):
-                found = (found if size == 1 else found.extended()).thinned(table.value)
-                _, first = np.unique(found.codes, return_index=True)
-                at, n = found.positions[first], len(first)
+            found = found.thinned(tables[0].value)
+            for size, table in enumerate(tables[1:], 2):
+                found = found.extended().thinned(table.value)
+                numbers, first = np.unique(found.codes, return_index=True)
+                at = found.positions[first]
                 phrases = pc.binary_join_element_wise(*(words.take(pa.array(codes[at + i])) for i in range(size)), pa.scalar(" ", pa.large_string()))
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * n, pa.string()), phrases.cast(pa.string()), pa.array(np.full(n, size, np.int32)), pa.array(found.counts()[found.codes[first]])], ["lang", "phrase", "size", "n"])
+                for phrase, f in zip(phrases.to_pylist(), found.counts()[numbers].tolist()):
+                    n[lang, phrase, size] += f
+        langs, phrases, sizes = zip(*n) if n else ((), (), ())
+        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(sizes, pa.int32()), pa.array(n.values(), pa.int64())], ["lang", "phrase", "size", "n"])
 
     exact = rows.mapInArrow(named, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
-    return stored(exact.where(F.col("f") >= least), "phrases"), totals
+    singles = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f")
+    return stored(singles.unionByName(exact.where(F.col("f") >= least)), "phrases"), totals
 
 
 def collocations(docs: DataFrame, text_col: str, lang_col: str, longest: int = LONGEST, least: int = LEAST, top: int = TOP, absorbed: int = ABSORBED) -> DataFrame:
