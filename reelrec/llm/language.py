@@ -146,7 +146,10 @@ def held_out(id_col: Column) -> Column:
 
 
 def identify_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` with columns ``held_out``, ``lang_pred`` and ``score``, learnt from its own labelled rows that are not held out."""
+    """``docs`` with columns ``held_out``, ``lang_pred`` and ``score``, learnt from its own labelled rows that are not held out.
+
+    Columns that have these names already are replaced, and one called ``found`` is dropped.
+    """
     model = fit(docs.where(~held_out(F.col("doc_id"))), "text", "lang", F.col("doc_id"))
     found = docs.withColumn("found", predicted(F.col("text"), model))
     return found.withColumns({"held_out": held_out(F.col("doc_id")), "lang_pred": F.col("found.lang"), "score": F.col("found.score")}).drop("found")
