@@ -8,6 +8,8 @@ prefix of their digest, and the full digest confirms each match.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,15 +64,11 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str, url_col: str, def
         .agg(F.count(F.lit(1)).alias("copies"))
         .select("id", "copies", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), "url")
     )
-    pairs = F.array(
-        *(
-            F.when(
-                (F.size(F.split("host", r"\.")) >= labels) & (F.length("path") >= chars),
-                _digest(F.substring_index("host", ".", -labels), F.substring("path", 1, chars)),
-            )
-            for labels, chars in shapes
-        )
-    ) if shapes else F.array(F.lit(None).cast("string"))
+    # One array literal, so the expression stays small with many shapes.
+    named = F.from_json(F.lit(json.dumps([{"labels": labels, "chars": chars} for labels, chars in shapes])), "array<struct<labels: int, chars: int>>")
+    fitting = F.filter(named, lambda s: (s["labels"] <= F.size(F.split("host", r"\."))) & (s["chars"] <= F.length("path")))
+    suffix = lambda s: F.call_function("substring_index", F.col("host"), F.lit("."), -s["labels"])
+    pairs = F.transform(fitting, lambda s: _digest(suffix(s), F.substring(F.col("path"), F.lit(1), s["chars"])))
     expanded = parsed.withColumn("digest", F.explode_outer(F.array_distinct(pairs)))
     keyed = rules.select(
         F.substring("digest", 1, PREFIX_HEX).alias("prefix"),

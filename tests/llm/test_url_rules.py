@@ -1,3 +1,5 @@
+import random
+
 from reelrec.llm.url_rules import RULES, judge_urls
 
 SCHEMA = "id long, url string, host string"
@@ -34,3 +36,16 @@ def test_repeated_rows_no_rows_and_no_rules(spark):
     assert sorted(r.verdict for r in judge_urls(twice, rules, "id", "url").collect()) == ["allow", "allow", "block"]
     assert judge_urls(twice.limit(0), rules, "id", "url").count() == 0
     assert judged(spark, ["http://a.com/de/"], [(None, None, None)]) == [("a.com", "/de/", None, "allow")]
+
+
+def test_many_rules_match_a_plain_search(spark):
+    """Made-up hosts and paths; rules of about 400 different shapes."""
+    r = random.Random(4)
+    host = lambda n: ".".join(r.choice("ab") for _ in range(n))
+    path = lambda n: "/" + "".join(r.choice("x/") for _ in range(n))
+    rules = sorted({(host(r.randint(1, 8)), path(r.randint(0, 50))[: r.randint(0, 50)]) for _ in range(1500)})
+    urls = [(host(r.randint(1, 9)), path(r.randint(0, 60))) for _ in range(300)]
+    found = judged(spark, [f"http://{h}{p}" for h, p in urls], [(h, p, "block") for h, p in rules])
+    for (h, p), (_, _, rule, verdict) in zip(urls, found):
+        fits = [(len(a) + len(b), len(a), a + b) for a, b in rules if (h == a or h.endswith("." + a)) and p.startswith(b)]
+        assert (rule, verdict) == ((max(fits)[2], "block") if fits else (None, "allow"))
