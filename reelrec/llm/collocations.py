@@ -5,21 +5,21 @@ documents holds the positions of its phrases and a key for the phrase at each.
 The next length comes from a merge of each block with itself at adjacent positions
 of one piece.  Keys are counted over all blocks, and a semi-join with the frequent
 ones thins the relation before it is extended again.  The frequent keys travel as
-a bit table of bounded size.  A key that passes by mistake, or that two phrases
-share, does no harm: what is left is counted once more by its words.
+a bit table of bounded size; one that passes by mistake only takes up space, as no
+phrase occurs more often than its parts.  Frequent phrases get their words from the
+two phrases that they were merged from.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrec.llm.stored import stored
@@ -62,13 +62,17 @@ class Relation:
         kept = passes[self.codes]
         return Relation(self.positions[kept], (np.cumsum(passes) - 1)[self.codes[kept]], self.keys[passes])
 
-    def extended(self) -> Relation:
-        """The phrases that are one word longer: those at adjacent positions, merged."""
+    def extended(self) -> tuple[Relation, np.ndarray, np.ndarray]:
+        """The phrases that are one word longer, and the keys of the two at adjacent positions that each was merged from.
+
+        The keys of a phrase and of its first part determine that of the other part.
+        """
         near, m = np.flatnonzero(np.diff(self.positions) == 1), max(1, len(self.keys))
         pairs, codes = np.unique(self.codes[near] * m + self.codes[near + 1], return_inverse=True)
-        keys = self.keys[pairs // m] * np.uint64(0x9E3779B97F4A7C15) + self.keys[pairs % m]
+        first, last = self.keys[pairs // m], self.keys[pairs % m]
+        keys = first * np.uint64(0x9E3779B97F4A7C15) + last
         keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return Relation(self.positions[near], codes, keys ^ (keys >> np.uint64(29)))
+        return Relation(self.positions[near], codes, keys ^ (keys >> np.uint64(29))), first, last
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.codes, minlength=len(self.keys))
@@ -84,8 +88,8 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.where(codes == end, -1, codes), found.dictionary
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, pa.Array, Relation]]:
-    """For each block and language: all words and piece ends in order, the different words, and the relation of single words."""
+def _blocks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str, pa.Array, Relation]]:
+    """For each block and language: the different words, and the relation of single words."""
     for batch in batches:
         langs, texts = batch.column(0), batch.column(1).cast(pa.large_string())
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -95,15 +99,15 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
             own = langs.slice(at, end - at)
             for lang in own.unique():
                 codes, words = _words(texts.slice(at, end - at).filter(pc.equal(own, lang)))
-                seed = crc32(lang.as_py().encode())
-                keys = np.array([xxhash.xxh64_intdigest(w, seed) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
+                own_seed = xxhash.xxh64_intdigest(lang.as_py().encode(), seed)
+                keys = np.array([xxhash.xxh64_intdigest(w, own_seed) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
                 positions = np.flatnonzero(codes >= 0)
-                yield lang.as_py(), codes, words, Relation(positions, codes[positions].astype(np.int64), keys)
+                yield lang.as_py(), words, Relation(positions, codes[positions].astype(np.int64), keys)
             at, before = end, int(ends[end - 1])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, _, words, found in _blocks(batches):
+def _word_counts(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    for lang, words, found in _blocks(batches, seed):
         n = found.counts()
         some = np.flatnonzero(n)
         yield pa.RecordBatch.from_arrays(
@@ -112,9 +116,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(key, n)`` of the phrases that are one word longer than those of the stored relations."""
-    for found in map(Relation.extended, _read(batches)):
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(found.counts())], ["key", "n"])
+    """``(key, first, last, n)`` of the phrases that are one word longer than those of the stored relations."""
+    for found, first, last in map(Relation.extended, _read(batches)):
+        yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (found.keys, first, last)), pa.array(found.counts())], ["key", "first", "last", "n"])
+
+
+def _often(counts: DataFrame, least: int, phrase: Column, *others: Column) -> DataFrame:
+    """Keys that occur ``least`` times, with ``phrase``, and whether different phrases share the key (``shared``)."""
+    found = counts.groupBy("key").agg(F.sum("n").alias("f"), F.min(phrase).alias("phrase"), F.max(phrase).alias("_most"), *others)
+    return found.where(F.col("f") >= least).withColumn("shared", F.col("phrase") != F.col("_most")).drop("_most")
 
 
 def _stored_relation(rows: DataFrame, relations) -> DataFrame:
@@ -145,47 +155,37 @@ def _bit_table(frequent: DataFrame) -> np.ndarray:
     return table.astype("<i8").view(np.uint8)
 
 
-def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
+def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int = LONGEST, least: int = LEAST, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, size, f)`` of all phrases of up to ``longest`` words that occur ``least`` times, and ``(lang, n)``, the words of each language.
 
-    See ``collocations`` for what a word is.
+    See ``collocations`` for what a word is.  Phrases are counted by keys of 64
+    bits, made with ``seed``.  If two phrases share a key that counts, all are
+    counted again with the next seed.
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = stored(rows.mapInArrow(_word_counts, "lang string, word string, key long, n long"), "word-counts")
+    counts = stored(rows.mapInArrow(lambda batches: _word_counts(batches, seed), "lang string, word string, key long, n long"), "word-counts")
     totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    words = stored(counts.groupBy("lang", "word", "key").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "frequent-words")
-
-    frequent, tables, relation = words, [], None
-    while len(tables) < longest:
-        thin = sc.broadcast(_bit_table(frequent))
-        tables.append(thin)
-        if len(tables) == longest or frequent.isEmpty():
-            break
+    each = counts.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
+    often = stored(_often(each, least, F.struct("lang", "word")), "frequent-words")
+    named = [often.select("key", "phrase.lang", F.col("phrase.word").alias("phrase"), F.lit(1).alias("size"), "f")]
+
+    relation = None
+    while often.where("shared").isEmpty():
+        if len(named) == longest or often.isEmpty():
+            return reduce(DataFrame.unionByName, named).drop("key"), totals
+        thin = sc.broadcast(_bit_table(often))
         if relation is None:
-            relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches)))
+            relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches, seed)))
         else:
-            relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended().thinned(thin.value) for r in _read(batches)))
-        keys = relation.mapInArrow(_key_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("f"))
-        frequent = stored(keys.where(F.col("f") >= least).select("key"), "frequent")
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n: Counter[tuple[str, str, int]] = Counter()  # at most the different phrases of the task's own texts
-        for lang, codes, words, found in _blocks(batches):
-            found = found.thinned(tables[0].value)
-            for size, table in enumerate(tables[1:], 2):
-                found = found.extended().thinned(table.value)
-                numbers, first = np.unique(found.codes, return_index=True)
-                at = found.positions[first]
-                phrases = pc.binary_join_element_wise(*(words.take(pa.array(codes[at + i])) for i in range(size)), pa.scalar(" ", pa.large_string()))
-                for phrase, f in zip(phrases.to_pylist(), found.counts()[numbers].tolist()):
-                    n[lang, phrase, size] += f
-        langs, phrases, sizes = zip(*n) if n else ((), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(phrases, pa.string()), pa.array(sizes, pa.int32()), pa.array(n.values(), pa.int64())], ["lang", "phrase", "size", "n"])
-
-    exact = rows.mapInArrow(named, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size").agg(F.sum("n").alias("f"))
-    singles = words.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "f")
-    return stored(singles.unionByName(exact.where(F.col("f") >= least)), "phrases"), totals
+            relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended()[0].thinned(thin.value) for r in _read(batches)))
+        keys = relation.mapInArrow(_key_counts, "key long, first long, last long, n long")
+        often = stored(_often(keys, least, F.col("first"), F.min("last").alias("last")), "frequent")
+        first = named[-1].select(F.col("key").alias("phrase"), "lang", F.col("phrase").alias("words"))
+        last = named[-1].select(F.col("key").alias("last"), F.substring_index("phrase", " ", -1).alias("word"))
+        longer = often.join(first, "phrase").join(last, "last")
+        named.append(stored(longer.select("key", "lang", F.concat_ws(" ", "words", "word").alias("phrase"), F.lit(len(named) + 1).alias("size"), "f"), "phrases"))
+    return frequent_phrases(docs, text_col, lang_col, longest, least, seed + 1)
 
 
 def collocations(docs: DataFrame, text_col: str, lang_col: str, longest: int = LONGEST, least: int = LEAST, top: int = TOP, absorbed: int = ABSORBED) -> DataFrame:

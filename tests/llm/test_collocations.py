@@ -52,3 +52,23 @@ def test_empty_table_and_no_frequent_phrase(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert mining.collocations(empty, "text", "lang").isEmpty()
     assert mining.collocations(spark.createDataFrame([("en", "one two three")], "lang string, text string"), "text", "lang").isEmpty()
+
+
+def test_phrases_that_share_a_key_are_noticed(spark):
+    counts = spark.createDataFrame([(1, 10, 3), (1, 10, 4), (2, 10, 3), (2, 11, 4), (3, 12, 1), (3, 13, 1)], "key long, first long, n long")
+    found = mining._often(counts, 5, counts["first"])
+    assert sorted(map(tuple, found.select("key", "f", "shared").collect())) == [(1, 7, False), (2, 7, True)]
+
+
+def test_counts_again_with_other_keys(spark, monkeypatch):
+    docs = spark.createDataFrame(made_up(200, 3), "lang string, text string")
+    often, tried = mining._often, []
+
+    def first_time_shared(counts, *rest):
+        tried.append(counts)
+        return often(counts, *rest).withColumn("shared", mining.F.lit(len(tried) == 2))
+
+    monkeypatch.setattr(mining, "_often", first_time_shared)
+    found = mining.collocations(docs, "text", "lang", least=9, top=30)
+    assert sorted(map(tuple, found.collect())) == expected(docs.collect(), 5, 9, 30)
+    assert len(tried) > 3
