@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -36,6 +37,8 @@ BLOCK_BYTES = 8 << 20
 TABLE_BITS = 28
 #: Ends a piece; it cannot be part of a word.
 END = "."
+#: A phrase's key is its first part's key times this, plus its last part's.
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Relation:
@@ -62,17 +65,12 @@ class Relation:
         kept = passes[self.codes]
         return Relation(self.positions[kept], (np.cumsum(passes) - 1)[self.codes[kept]], self.keys[passes])
 
-    def extended(self) -> tuple[Relation, np.ndarray, np.ndarray]:
-        """The phrases that are one word longer, and the keys of the two at adjacent positions that each was merged from.
-
-        The keys of a phrase and of its first part determine that of the other part.
-        """
+    def extended(self) -> tuple[Relation, np.ndarray]:
+        """The phrases that are one word longer, merged from those at adjacent positions, and the keys of their first parts."""
         near, m = np.flatnonzero(np.diff(self.positions) == 1), max(1, len(self.keys))
         pairs, codes = np.unique(self.codes[near] * m + self.codes[near + 1], return_inverse=True)
-        first, last = self.keys[pairs // m], self.keys[pairs % m]
-        keys = first * np.uint64(0x9E3779B97F4A7C15) + last
-        keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return Relation(self.positions[near], codes, keys ^ (keys >> np.uint64(29))), first, last
+        first = self.keys[pairs // m]
+        return Relation(self.positions[near], codes, first * STEP + self.keys[pairs % m]), first
 
     def counts(self) -> np.ndarray:
         return np.bincount(self.codes, minlength=len(self.keys))
@@ -116,14 +114,21 @@ def _word_counts(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
 
 
 def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(key, first, last, n)`` of the phrases that are one word longer than those of the stored relations."""
-    for found, first, last in map(Relation.extended, _read(batches)):
-        yield pa.RecordBatch.from_arrays([*(pa.array(x.view(np.int64)) for x in (found.keys, first, last)), pa.array(found.counts())], ["key", "first", "last", "n"])
+    """``(key, first, n)`` of the phrases that are one word longer than those of the stored relations.
+
+    Rows with the same first part follow each other, which keeps the shuffle small.
+    """
+    for found, first in map(Relation.extended, _read(batches)):
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(first.view(np.int64)), pa.array(found.counts())], ["key", "first", "n"])
+
+
+def _last_part(key: pd.Series, first: pd.Series) -> pd.Series:
+    return pd.Series((key.to_numpy().view(np.uint64) - first.to_numpy().view(np.uint64) * STEP).view(np.int64))
 
 
-def _often(counts: DataFrame, least: int, phrase: Column, *others: Column) -> DataFrame:
+def _often(counts: DataFrame, least: int, phrase: Column) -> DataFrame:
     """Keys that occur ``least`` times, with ``phrase``, and whether different phrases share the key (``shared``)."""
-    found = counts.groupBy("key").agg(F.sum("n").alias("f"), F.min(phrase).alias("phrase"), F.max(phrase).alias("_most"), *others)
+    found = counts.groupBy("key").agg(F.sum("n").alias("f"), F.min(phrase).alias("phrase"), F.max(phrase).alias("_most"))
     return found.where(F.col("f") >= least).withColumn("shared", F.col("phrase") != F.col("_most")).drop("_most")
 
 
@@ -179,11 +184,11 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
             relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches, seed)))
         else:
             relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended()[0].thinned(thin.value) for r in _read(batches)))
-        keys = relation.mapInArrow(_key_counts, "key long, first long, last long, n long")
-        often = stored(_often(keys, least, F.col("first"), F.min("last").alias("last")), "frequent")
+        keys = relation.mapInArrow(_key_counts, "key long, first long, n long")
+        often = stored(_often(keys, least, F.col("first")), "frequent")
         first = named[-1].select(F.col("key").alias("phrase"), "lang", F.col("phrase").alias("words"))
         last = named[-1].select(F.col("key").alias("last"), F.substring_index("phrase", " ", -1).alias("word"))
-        longer = often.join(first, "phrase").join(last, "last")
+        longer = often.withColumn("last", F.pandas_udf(_last_part, "long")("key", "phrase")).join(first, "phrase").join(last, "last")
         named.append(stored(longer.select("key", "lang", F.concat_ws(" ", "words", "word").alias("phrase"), F.lit(len(named) + 1).alias("size"), "f"), "phrases"))
     return frequent_phrases(docs, text_col, lang_col, longest, least, seed + 1)
 
