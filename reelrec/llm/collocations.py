@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrec.llm.stored import stored
+from reelrec.llm.stored import stored, tidy
 
 LONGEST = 5
 LEAST = 100
@@ -140,7 +140,7 @@ def _stored_relation(rows: DataFrame, relations) -> DataFrame:
             if len(r.codes):
                 yield pa.RecordBatch.from_arrays([pa.array([len(r.codes)]), *(pa.array([x], pa.binary()) for x in r.packed())], ["n", "data", "keys"])
 
-    return stored(rows.mapInArrow(pack, "n long, data binary, keys binary"), "relation")
+    return stored(rows.mapInArrow(tidy(pack), "n long, data binary, keys binary"), "relation")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[Relation]:
@@ -169,10 +169,9 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = stored(rows.mapInArrow(lambda batches: _word_counts(batches, seed), "lang string, word string, key long, n long"), "word-counts")
+    counts = stored(rows.mapInArrow(tidy(lambda batches: _word_counts(batches, seed)), "lang string, word string, key long, n long"), "word-counts")
     totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    each = counts.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
-    often = stored(_often(each, least, F.struct("lang", "word")), "frequent-words")
+    often = stored(_often(counts, least, F.struct("lang", "word")), "frequent-words")
     named = [often.select("key", "phrase.lang", F.col("phrase.word").alias("phrase"), F.lit(1).alias("size"), "f")]
 
     relation = None
@@ -184,7 +183,7 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
             relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches, seed)))
         else:
             relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended()[0].thinned(thin.value) for r in _read(batches)))
-        keys = relation.mapInArrow(_key_counts, "key long, first long, n long")
+        keys = relation.mapInArrow(tidy(_key_counts), "key long, first long, n long")
         often = stored(_often(keys, least, F.col("first")), "frequent")
         first = named[-1].select(F.col("key").alias("phrase"), "lang", F.col("phrase").alias("words"))
         last = named[-1].select(F.col("key").alias("last"), F.substring_index("phrase", " ", -1).alias("word"))
