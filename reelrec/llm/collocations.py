@@ -171,7 +171,9 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     counts = stored(rows.mapInArrow(tidy(lambda batches: _word_counts(batches, seed)), "lang string, word string, key long, n long"), "word-counts")
     totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    often = stored(_often(counts, least, F.struct("lang", "word")), "frequent-words")
+    # Most words are rare: their keys are shuffled, but not the words themselves.
+    keys = stored(counts.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("key"), "frequent-keys")
+    often = stored(_often(counts.join(keys, "key", "left_semi"), least, F.struct("lang", "word")), "frequent-words")
     named = [often.select("key", "phrase.lang", F.col("phrase.word").alias("phrase"), F.lit(1).alias("size"), "f")]
 
     relation = None
