@@ -28,6 +28,8 @@ from reelrec.llm.stored import stored
 SHARD = 8192
 LEAF = 512
 BLOCK = 1024
+#: Groups of shards that are searched apart; each gets a copy of all queries.
+LANES = 256
 #: Scores beyond these ends count as the end.
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
@@ -190,10 +192,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_col: str, vector_col: str
     one = trees.join(first, (F.col("dim") == F.col("of")) & (F.col("number") == F.col("first"))).select("of", F.col("data").alias("tree"))
     blocks = stored(blocks.join(one, F.col("dim") == F.col("of"), "left").select("number", "dim", "data", "tree").mapInArrow(_with_bars(k), schema), "query-blocks")
     # Every block meets every shard: shards are dealt to lanes, and each block is sent to all lanes.
-    lanes = max(1, min(trees.count(), 4096))
+    lanes = max(1, min(trees.count(), LANES))
     dealt = blocks.select(F.col("number").alias("block"), F.col("dim").alias("own_dim"), F.col("data").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("own_lane"))
     shards = trees.select("dim", F.col("data").alias("tree"), F.pmod(F.xxhash64("number"), F.lit(lanes)).cast("int").alias("lane"))
-    met = dealt.join(shards, (F.col("own_lane") == F.col("lane")) & (F.col("own_dim") == F.col("dim"))).select("block", "queries", "tree")
+    # Spark takes the repeated blocks for as small as the stored ones; without the hint it would collect them all to broadcast them.
+    met = dealt.hint("merge").join(shards, (F.col("own_lane") == F.col("lane")) & (F.col("own_dim") == F.col("dim"))).select("block", "queries", "tree")
     found = met.mapInArrow(_searched(k), "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -41,3 +41,9 @@ def test_large_components_count_in_full(spark):
         found.setdefault(x.query_id, []).append((-x.score, x.id))
     for q in range(20):
         assert found[q] == sorted((-max(-(1 << 63), min((1 << 63) - 1, sum(a * b for a, b in zip(whole[q], v)))), i) for v, i in zip(whole, ids) if i != q)[:3]
+
+
+def test_repeated_queries_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(50)], "id long, v array<double>")
+    plan = nearest(table, table, "id", "v", 5)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
