@@ -50,7 +50,8 @@ def follow_ups(requests: DataFrame, ratings: DataFrame, within: int = WEEK) -> D
     """
     users = requests.select("user_id").distinct()
     at = F.unix_micros("given_at").alias("at")
-    rated = ratings.join(users, "user_id", "left_semi").select("user_id", "movie_id", at).distinct()
+    # Dealt out by movie too: after a join by user, all of a user's ratings would stay in one task.
+    rated = ratings.join(users, "user_id", "left_semi").select("user_id", "movie_id", at).repartition("user_id", "movie_id").distinct()
     asked = requests.select("user_id", "movie_id", F.unix_micros("requested_at").alias("at"), "request_id")
 
     # Every rating, when its movie was last rated before, and for a request when its movie is rated next.

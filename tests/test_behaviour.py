@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrec.operators import together
+from reelrec.operators.interest import top_unseen
+from reelrec.operators.timelines import follow_ups
 from reelrec.operators.together import rated_together, similar_sets
 from reelrec.plans import behaviour, behaviour_sql, interest, startup
 from reelrec.plans.submissions import appended_ratings
@@ -99,3 +101,25 @@ def test_days_are_corrected_across_batches(spark, scratch):
     ratings.repartition(3, "rating").write.parquet(f"{scratch}/ratings.parquet")
     once = sorted(map(tuple, jobs.stream_daily_movie_ratings(spark, data_dir("sf0.001")).collect()))
     assert sorted(map(tuple, jobs.stream_daily_movie_ratings(spark, scratch, files_per_batch=1).collect())) == once
+
+
+def test_a_users_ratings_are_spread_over_tasks(spark):
+    at = datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(1, 1, 5, at)], "request_id long, user_id long, movie_id long, requested_at timestamp")
+    ratings = spark.createDataFrame([(1, m, at + timedelta(days=1)) for m in (5, 6, 6)], "user_id long, movie_id long, given_at timestamp")
+    found = follow_ups(requests, ratings)
+    assert "REPARTITION_BY_COL" in found._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in found.select("n_movies", "first_given_at", "asked_at").collect()] == [(2, at + timedelta(days=1), at + timedelta(days=1))]
+
+
+def test_unseen_movies_are_joined_by_pair(spark):
+    d, plans = data_dir("sf0.001"), {}
+
+    def store(df, name):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return df
+
+    movies = spark.read.parquet(f"{d}/movies.parquet")
+    rows = top_unseen(startup.served_model(spark, d), startup.training_rows(spark, d), movies, store)
+    assert "LeftAnti" in plans["unseen-0"] and "map_from_arrays" not in plans["unseen-0"]
+    assert rows.join(startup.training_rows(spark, d), ["user_id", "movie_id"]).count() == 0 < rows.count()
