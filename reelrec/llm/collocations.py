@@ -3,8 +3,10 @@
 Occurrences are kept as sorted relations, one per phrase length: each block of
 documents holds the positions of its phrases and a key for the phrase at each.
 The next length comes from a merge of each block with itself at adjacent positions
-of one piece.  Keys are counted over all blocks, and a semi-join with the frequent
-ones thins the relation before it is extended again.  The frequent keys travel as
+of one piece.  Keys are counted over all blocks in two steps.  Most phrases are rare,
+so half of each key is counted first, packed in sorted runs that take about two bytes
+a phrase.  Only phrases whose half key is frequent are then counted exactly.  The
+frequent keys thin the relation before it is extended again.  They travel as
 a bit table of bounded size; one that passes by mistake only takes up space, as no
 phrase occurs more often than its parts.  Frequent phrases get their words from the
 two phrases that they were merged from.
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,12 +38,37 @@ UNKNOWN = "und"
 BLOCK_BYTES = 8 << 20
 #: Largest table of frequent keys, in bits.  A fuller table only lets more phrases pass to the exact count.
 TABLE_BITS = 28
+#: Half keys are counted in ranges of this many bits.
+RANGE_BITS = 22
+#: Frequent words of a language are counted in so many parts.
+WORD_PARTS = 256
+#: Half keys or words that are packed or added up at a time.
+TOGETHER = 1 << 21
 #: Ends a piece; it cannot be part of a word.
 END = "."
 #: A phrase's key is its first part's key times this, plus its last part's.
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _squeezed(rising: np.ndarray, others: np.ndarray) -> bytes:
+    """Two arrays of one length, the first one in rising order."""
+    both = np.concatenate([np.diff(rising, prepend=0), others]).astype("<u4")
+    planes = both.view(np.uint8).reshape(-1, 4).T.tobytes()  # high bytes are mostly zero and compress well together
+    return pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unsqueezed(n: int, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(4, -1)
+    both = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return np.cumsum(both[:n]), both[n:]
+
+
+def _passing(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set in ``table``."""
+    bits = keys & np.uint64(8 * len(table) - 1)
+    return (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 class Relation:
     """Sorted positions of phrases in a block, the number of the phrase at each, and the phrases' keys."""
 
@@ -48,20 +76,15 @@ class Relation:
         self.positions, self.codes, self.keys = positions, codes, keys
 
     def packed(self) -> list[bytes]:
-        both = np.concatenate([np.diff(self.positions, prepend=0), self.codes]).astype("<u4")
-        planes = both.view(np.uint8).reshape(-1, 4).T.tobytes()  # high bytes are mostly zero and compress well together
-        return [pa.compress(planes, "zstd", asbytes=True), self.keys.tobytes()]
+        return [_squeezed(self.positions, self.codes), self.keys.tobytes()]
 
     @classmethod
     def unpacked(cls, n: int, data: bytes, keys: bytes) -> Relation:
-        planes = np.frombuffer(pa.decompress(data, 8 * n, "zstd"), np.uint8).reshape(4, -1)
-        both = np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
-        return cls(np.cumsum(both[:n]), both[n:], np.frombuffer(keys, np.uint64))
+        return cls(*_unsqueezed(n, data), np.frombuffer(keys, np.uint64))
 
     def thinned(self, table: np.ndarray) -> Relation:
         """Only the phrases whose key is in ``table``."""
-        bits = self.keys & np.uint64(8 * len(table) - 1)
-        passes = (table[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0
+        passes = _passing(self.keys, table)
         kept = passes[self.codes]
         return Relation(self.positions[kept], (np.cumsum(passes) - 1)[self.codes[kept]], self.keys[passes])
 
@@ -86,6 +109,10 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return np.where(codes == end, -1, codes), found.dictionary
 
 
+def _word_key(lang: str, word: bytes, seed: int) -> int:
+    return xxhash.xxh64_intdigest(word, xxhash.xxh64_intdigest(lang.encode(), seed))
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str, pa.Array, Relation]]:
     """For each block and language: the different words, and the relation of single words."""
     for batch in batches:
@@ -97,29 +124,100 @@ def _blocks(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[tuple[str,
             own = langs.slice(at, end - at)
             for lang in own.unique():
                 codes, words = _words(texts.slice(at, end - at).filter(pc.equal(own, lang)))
-                own_seed = xxhash.xxh64_intdigest(lang.as_py().encode(), seed)
-                keys = np.array([xxhash.xxh64_intdigest(w, own_seed) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
+                keys = np.array([_word_key(lang.as_py(), w, seed) for w in words.cast(pa.large_binary()).to_pylist()], np.uint64)
                 positions = np.flatnonzero(codes >= 0)
                 yield lang.as_py(), words, Relation(positions, codes[positions].astype(np.int64), keys)
             at, before = end, int(ends[end - 1])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+def _packed_counts(relations: Iterator[Relation]) -> Iterator[pa.RecordBatch]:
+    """How often each half key occurs, packed by ranges of half keys."""
+    waiting, size = [], 0
+    for r in relations:
+        waiting.append(((r.keys & np.uint64(0xFFFFFFFF)).astype(np.int64), r.counts()))
+        size += len(r.keys)
+        if size >= TOGETHER:
+            yield _by_range(waiting)
+            waiting, size = [], 0
+    if size:
+        yield _by_range(waiting)
+
+
+def _by_range(counted: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    halves, counts = _added_up(counted)
+    cuts = np.searchsorted(halves, np.arange((1 << 32 - RANGE_BITS) + 1) << RANGE_BITS)
+    rows = [(at, end - start, _squeezed(halves[start:end] - (at << RANGE_BITS), counts[start:end])) for at, (start, end) in enumerate(pairwise(cuts.tolist())) if start < end]
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["range", "n", "data"])
+
+
+def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    halves, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(halves)
+    halves, starts = np.unique(halves[order], return_index=True)
+    return halves, np.add.reduceat(counts[order], starts)
+
+
+def _frequent_halves(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Half keys that occur ``least`` times; the rows of a range follow each other."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for at, own in groupby(rows, lambda row: row[0].as_py()):
+        waiting, size = [], 0
+        for _, n, data in own:
+            waiting.append(_unsqueezed(n.as_py(), data.as_py()))
+            size += n.as_py()
+            if size >= TOGETHER:
+                waiting, size = [_added_up(waiting)], 0
+        halves, counts = _added_up(waiting)
+        yield pa.RecordBatch.from_arrays([pa.array(halves[counts >= least] + (at << RANGE_BITS))], ["key"])
+
+
+def _likely(rows: DataFrame, relations, least: int) -> np.ndarray:
+    """A bit table that holds every key that occurs ``least`` times in the relations made of ``rows``, and few others."""
+    packed = rows.mapInArrow(tidy(lambda batches: _packed_counts(relations(batches))), "range int, n long, data binary")
+    by_range = packed.repartition("range").sortWithinPartitions("range")
+    return _bit_table(stored(by_range.mapInArrow(tidy(lambda batches: _frequent_halves(batches, least)), "key long"), "likely"))
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch], seed: int, likely: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``(lang, part, words, n)``: how often the words in ``likely`` occur, in lists by parts of their keys; a null word stands for all words together."""
     for lang, words, found in _blocks(batches, seed):
         n = found.counts()
-        some = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(some), pa.string()), words.take(pa.array(some)).cast(pa.string()), pa.array(found.keys[some].view(np.int64)), pa.array(n[some])], ["lang", "word", "key", "n"]
-        )
-
-
-def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(key, first, n)`` of the phrases that are one word longer than those of the stored relations.
-
-    Rows with the same first part follow each other, which keeps the shuffle small.
-    """
+        if not (total := int(n.sum())):
+            continue
+        some = np.flatnonzero((n > 0) & _passing(found.keys, likely))
+        parts = (found.keys[some] % np.uint64(WORD_PARTS)).astype(np.int32)
+        order = np.argsort(parts, kind="stable")
+        some, (parts, starts) = some[order], np.unique(parts[order], return_index=True)
+        named = pa.concat_arrays([words.take(pa.array(some)).cast(pa.string()), pa.nulls(1, pa.string())])
+        ends = pa.array(np.append(starts, [len(some), len(some) + 1]), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, values) for values in (named, pa.array(np.append(n[some], total)))]
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(lists[0]), pa.string()), pa.array(np.append(parts, -1), pa.int32()), *lists], ["lang", "part", "words", "n"])
+
+
+def _summed_words(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``(lang, word, n)`` of the words that occur ``least`` times, and of the null words; the lists of a part follow each other."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(tables).group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).select(["word", "n"])
+
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for (lang, _), own in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+        waiting, size = [], 0
+        for *_, words, n in own:
+            waiting.append(pa.table({"word": words.values, "n": n.values}))
+            size += len(n.values)
+            if size >= TOGETHER:
+                waiting, size = [summed(waiting)], 0
+        found = summed(waiting)
+        found = found.filter(pc.or_(pc.greater_equal(found["n"], least), pc.is_null(found["word"]))).combine_chunks()
+        yield from found.add_column(0, "lang", pa.array([lang] * len(found), pa.string())).select(["lang", "word", "n"]).to_batches()
+
+
+def _key_counts(batches: Iterator[pa.RecordBatch], likely: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``(key, first, n)`` of the phrases in ``likely`` that are one word longer than those of the stored relations."""
     for found, first in map(Relation.extended, _read(batches)):
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys.view(np.int64)), pa.array(first.view(np.int64)), pa.array(found.counts())], ["key", "first", "n"])
+        some = _passing(found.keys, likely)
+        yield pa.RecordBatch.from_arrays([pa.array(found.keys[some].view(np.int64)), pa.array(first[some].view(np.int64)), pa.array(found.counts()[some])], ["key", "first", "n"])
 
 
 def _last_part(key: pd.Series, first: pd.Series) -> pd.Series:
@@ -169,11 +267,17 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
     """
     sc = docs.sparkSession.sparkContext
     rows = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    counts = stored(rows.mapInArrow(tidy(lambda batches: _word_counts(batches, seed)), "lang string, word string, key long, n long"), "word-counts")
-    totals = stored(counts.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
-    # Most words are rare: their keys are shuffled, but not the words themselves.
-    keys = stored(counts.groupBy("key").agg(F.sum("n").alias("f")).where(F.col("f") >= least).select("key"), "frequent-keys")
-    often = stored(_often(counts.join(keys, "key", "left_semi"), least, F.struct("lang", "word")), "frequent-words")
+    likely = sc.broadcast(_likely(rows, lambda batches: (r for *_, r in _blocks(batches, seed)), least))
+    counts = rows.mapInArrow(tidy(lambda batches: _word_counts(batches, seed, likely.value)), "lang string, part int, words array<string>, n array<long>")
+    by_part = counts.repartition("lang", "part").sortWithinPartitions("lang", "part")
+    words = stored(by_part.mapInArrow(tidy(lambda batches: _summed_words(batches, least)), "lang string, word string, n long"), "words")
+    totals = words.where("word is null").select("lang", "n")
+
+    def word_key(lang: pd.Series, word: pd.Series) -> pd.Series:
+        return pd.Series(np.array([_word_key(of, w.encode(), seed) for of, w in zip(lang, word)], np.uint64).view(np.int64))
+
+    keyed = words.where("word is not null").withColumn("key", F.pandas_udf(word_key, "long")("lang", "word"))
+    often = stored(_often(keyed, least, F.struct("lang", "word")), "frequent-words")
     named = [often.select("key", "phrase.lang", F.col("phrase.word").alias("phrase"), F.lit(1).alias("size"), "f")]
 
     relation = None
@@ -185,7 +289,8 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
             relation = _stored_relation(rows, lambda batches, thin=thin: (r.thinned(thin.value) for *_, r in _blocks(batches, seed)))
         else:
             relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended()[0].thinned(thin.value) for r in _read(batches)))
-        keys = relation.mapInArrow(tidy(_key_counts), "key long, first long, n long")
+        likely = sc.broadcast(_likely(relation, lambda batches: (r.extended()[0] for r in _read(batches)), least))
+        keys = relation.mapInArrow(tidy(lambda batches, likely=likely: _key_counts(batches, likely.value)), "key long, first long, n long")
         often = stored(_often(keys, least, F.col("first")), "frequent")
         first = named[-1].select(F.col("key").alias("phrase"), "lang", F.col("phrase").alias("words"))
         last = named[-1].select(F.col("key").alias("last"), F.substring_index("phrase", " ", -1).alias("word"))

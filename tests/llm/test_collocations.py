@@ -72,3 +72,42 @@ def test_counts_again_with_other_keys(spark, monkeypatch):
     found = mining.collocations(docs, "text", "lang", least=9, top=30)
     assert sorted(map(tuple, found.collect())) == expected(docs.collect(), 5, 9, 30)
     assert len(tried) > 3
+
+
+def test_rare_words_and_phrases_are_not_shuffled_one_by_one(spark, monkeypatch):
+    # 3,000 words that occur once, next to one frequent pair.
+    rows = [("en", f"rare{i} new york") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    often, counted = mining._often, []
+
+    def watched(counts, *rest):
+        counted.append(counts.count())
+        return often(counts, *rest)
+
+    monkeypatch.setattr(mining, "_often", watched)
+    found = mining.collocations(docs, "text", "lang")
+    assert sorted(map(tuple, found.collect())) == expected(rows, 5, 100, 2000)
+    assert max(counted) < 100
+
+
+@pytest.mark.parametrize("together", [1, 1 << 21])
+def test_half_keys_are_added_up_over_blocks(spark, monkeypatch, together):
+    monkeypatch.setattr(mining, "TOGETHER", together)
+    keys = [mining.np.array(k, mining.np.uint64) for k in ([5, 1 << 31, (1 << 63) + 5], [1 << 31, 7], [(1 << 32) - 1])]
+    codes = [[0, 1, 2], [0, 0, 1], [0] * 4]
+    relations = [mining.Relation(mining.np.arange(len(c)), mining.np.array(c), k) for k, c in zip(keys, codes)]
+    packed = sorted((row for batch in mining._packed_counts(iter(relations)) for row in batch.to_pylist()), key=lambda row: row["range"])
+    schema = mining.pa.schema([("range", mining.pa.int32()), ("n", mining.pa.int64()), ("data", mining.pa.binary())])
+    batches = [mining.pa.RecordBatch.from_pylist([row], schema) for row in packed]
+    found = [key for batch in mining._frequent_halves(iter(batches), 2) for key in batch.column(0).to_pylist()]
+    assert found == [5, 1 << 31, (1 << 32) - 1]
+
+
+@pytest.mark.parametrize("together", [1, 1 << 21])
+def test_words_are_added_up_over_blocks(monkeypatch, together):
+    monkeypatch.setattr(mining, "TOGETHER", together)
+    kinds = {"lang": mining.pa.string(), "part": mining.pa.int32(), "words": mining.pa.list_(mining.pa.string()), "n": mining.pa.list_(mining.pa.int64())}
+    rows = [("en", -1, [None], [1]), ("en", 0, ["a", "b"], [2, 3]), ("en", 0, ["b", "c"], [2, 9]), ("en", 0, ["a"], [2]), ("fr", 0, ["a"], [5])]
+    batches = [mining.pa.RecordBatch.from_arrays([mining.pa.array(c, k) for c, k in zip(zip(*part), kinds.values())], list(kinds)) for part in (rows[:3], rows[3:])]
+    found = [tuple(row.values()) for batch in mining._summed_words(iter(batches), 5) for row in batch.to_pylist()]
+    assert sorted(found, key=str) == [("en", "b", 5), ("en", "c", 9), ("en", None, 1), ("fr", "a", 5)]
