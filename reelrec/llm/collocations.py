@@ -42,7 +42,9 @@ TABLE_BITS = 28
 RANGE_BITS = 22
 #: Frequent words of a language are counted in so many parts.
 WORD_PARTS = 256
-#: Half keys or words that are packed or added up at a time.
+#: Phrases are counted in parts by so many bits of their keys.
+PHRASE_BITS = 8
+#: Half keys, words or phrases that are packed or added up at a time.
 TOGETHER = 1 << 21
 #: Ends a piece; it cannot be part of a word.
 END = "."
@@ -213,11 +215,51 @@ def _summed_words(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.
         yield from found.add_column(0, "lang", pa.array([lang] * len(found), pa.string())).select(["lang", "word", "n"]).to_batches()
 
 
+def _added_phrases(counted: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, first parts and counts with one entry for each phrase, in the order of their keys."""
+    keys, first, n = map(np.concatenate, zip(*counted))
+    order = np.lexsort((first, keys))
+    keys, first = keys[order], first[order]
+    starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (first[1:] != first[:-1])))
+    return keys[starts], first[starts], np.add.reduceat(n[order], starts)
+
+
 def _key_counts(batches: Iterator[pa.RecordBatch], likely: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``(key, first, n)`` of the phrases in ``likely`` that are one word longer than those of the stored relations."""
+    """``(part, key, first, n)``: how often the phrases in ``likely`` occur that are one word longer than those of the stored relations, in lists by parts of their keys."""
+
+    def by_part(counted: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        found = _added_phrases(counted)
+        parts, starts = np.unique((found[0] >> np.uint64(64 - PHRASE_BITS)).astype(np.int32), return_index=True)
+        ends = pa.array(np.append(starts, len(found[0])), pa.int32())
+        return pa.RecordBatch.from_arrays([pa.array(parts), *(pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64))) for x in found)], ["part", "key", "first", "n"])
+
+    waiting, size = [], 0
     for found, first in map(Relation.extended, _read(batches)):
         some = _passing(found.keys, likely)
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys[some].view(np.int64)), pa.array(first[some].view(np.int64)), pa.array(found.counts()[some])], ["key", "first", "n"])
+        waiting.append((found.keys[some], first[some], found.counts()[some]))
+        size += int(some.sum())
+        if size >= TOGETHER:
+            yield by_part(waiting)
+            waiting, size = [], 0
+    if size:
+        yield by_part(waiting)
+
+
+def _summed_phrases(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``(key, first, n)`` of the phrases whose key occurs ``least`` times; the lists of a part follow each other."""
+    rows = (row for batch in batches for row in zip(*batch.columns))
+    for _, own in groupby(rows, lambda row: row[0].as_py()):
+        waiting, size = [], 0
+        for _, *lists in own:
+            key, first, n = (x.values.to_numpy() for x in lists)
+            waiting.append((key.view(np.uint64), first.view(np.uint64), n))
+            size += len(n)
+            if size >= TOGETHER:
+                waiting, size = [_added_phrases(waiting)], 0
+        key, first, n = _added_phrases(waiting)
+        _, starts, alike = np.unique(key, return_index=True, return_inverse=True)
+        often = np.add.reduceat(n, starts)[alike] >= least
+        yield pa.RecordBatch.from_arrays([pa.array(x[often].view(np.int64)) for x in (key, first, n)], ["key", "first", "n"])
 
 
 def _last_part(key: pd.Series, first: pd.Series) -> pd.Series:
@@ -290,7 +332,9 @@ def frequent_phrases(docs: DataFrame, text_col: str, lang_col: str, longest: int
         else:
             relation = _stored_relation(relation, lambda batches, thin=thin: (r.extended()[0].thinned(thin.value) for r in _read(batches)))
         likely = sc.broadcast(_likely(relation, lambda batches: (r.extended()[0] for r in _read(batches)), least))
-        keys = relation.mapInArrow(tidy(lambda batches, likely=likely: _key_counts(batches, likely.value)), "key long, first long, n long")
+        lists = relation.mapInArrow(tidy(lambda batches, likely=likely: _key_counts(batches, likely.value)), "part int, key array<long>, first array<long>, n array<long>")
+        by_part = lists.repartition("part").sortWithinPartitions("part")
+        keys = by_part.mapInArrow(tidy(lambda batches: _summed_phrases(batches, least)), "key long, first long, n long")
         often = stored(_often(keys, least, F.col("first")), "frequent")
         first = named[-1].select(F.col("key").alias("phrase"), "lang", F.col("phrase").alias("words"))
         last = named[-1].select(F.col("key").alias("last"), F.substring_index("phrase", " ", -1).alias("word"))

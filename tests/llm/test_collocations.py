@@ -111,3 +111,25 @@ def test_words_are_added_up_over_blocks(monkeypatch, together):
     batches = [mining.pa.RecordBatch.from_arrays([mining.pa.array(c, k) for c, k in zip(zip(*part), kinds.values())], list(kinds)) for part in (rows[:3], rows[3:])]
     found = [tuple(row.values()) for batch in mining._summed_words(iter(batches), 5) for row in batch.to_pylist()]
     assert sorted(found, key=str) == [("en", "b", 5), ("en", "c", 9), ("en", None, 1), ("fr", "a", 5)]
+
+
+@pytest.mark.parametrize("together", [1, 1 << 21])
+def test_phrases_are_added_up_over_blocks(monkeypatch, together):
+    monkeypatch.setattr(mining, "TOGETHER", together)
+    kinds = {"part": mining.pa.int32(), **dict.fromkeys(["key", "first", "n"], mining.pa.list_(mining.pa.int64()))}
+    # Key 2 belongs to two phrases, which are frequent together.
+    rows = [(0, [1, 2], [7, 8], [3, 2]), (0, [1, 2], [7, -9], [2, 3]), (0, [3], [7], [4]), (255, [-1], [7], [5])]
+    batches = [mining.pa.RecordBatch.from_arrays([mining.pa.array(c, k) for c, k in zip(zip(*part), kinds.values())], list(kinds)) for part in (rows[:2], rows[2:])]
+    found = [tuple(row.values()) for batch in mining._summed_phrases(iter(batches), 5) for row in batch.to_pylist()]
+    assert sorted(found) == [(-1, 7, 5), (1, 7, 5), (2, -9, 3), (2, 8, 2)]
+
+
+def test_phrases_of_many_blocks_make_few_rows():
+    # 40 blocks with the same 5,000 words in a row, so the same 4,999 pairs.
+    n = 5000
+    keys = mining.np.random.default_rng(1).integers(0, 1 << 64, n, mining.np.uint64)
+    block = mining.Relation(mining.np.arange(n), mining.np.arange(n), keys).packed()
+    batch = mining.pa.RecordBatch.from_arrays([mining.pa.array([n] * 40), *(mining.pa.array([x] * 40, mining.pa.binary()) for x in block)], ["n", "data", "keys"])
+    made = list(mining._key_counts(iter([batch]), mining.np.full(128, 255, mining.np.uint8)))
+    assert sum(len(b) for b in made) <= 256
+    assert sum(sum(b.column(3).flatten().to_pylist()) for b in made) == 40 * (n - 1)
