@@ -45,6 +45,17 @@ def test_request_filters_reach_the_scan(spark):
     assert "EqualTo(kind,movie)" in text
 
 
+def test_answers_are_written_as_text_before_they_are_grouped(spark):
+    rows = spark.range(4).selectExpr("id % 2 AS request_id", "int(id) AS rank", "4 - id AS movie_id", "if(id = 1, null, 'a, \"b\"') AS title", "float(id) AS score")
+    answers = serving.top_k_json(rows)
+    collected = re.findall(r"partial_collect_list\((.*)", plan(answers))
+    assert collected and all("json" in c.lower() for c in collected)
+    assert {r.request_id: r.json for r in answers.collect()} == {
+        0: '[{"rank":0,"movie_id":4,"title":"a, \\"b\\"","score":0.0},{"rank":2,"movie_id":2,"title":"a, \\"b\\"","score":2.0}]',
+        1: '[{"rank":1,"movie_id":3,"title":null,"score":1.0},{"rank":3,"movie_id":1,"title":"a, \\"b\\"","score":3.0}]',
+    }
+
+
 def test_no_python_evaluation_or_cartesian_products(spark):
     from reelrec.plans import draft, startup, submissions
 
